@@ -128,3 +128,23 @@ def zone_shards(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         spark.createDataFrame([(shard,)], "shard int").write.mode("append").parquet(ledger_path)
 
     return spark.read.option("basePath", out_root).parquet(out_root)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
+PREPARED_CALLS_SQL = chain.with_chain("SELECT * FROM labelled")
+CALL_DROP_COUNTS_SQL = chain.with_chain(
+    """
+SELECT r.reason, coalesce(c.rows, 0) AS rows
+FROM (VALUES ('missing', 0), ('not_positive', 1), ('outside_grid', 2), ('too_slow', 3), ('kept', 4)) r(reason, pos)
+LEFT JOIN (SELECT reason, count(*) AS rows FROM outcomes GROUP BY reason) c ON r.reason = c.reason
+ORDER BY r.pos"""
+)
+INVALID_CALL_ROWS_SQL = chain.with_chain(
+    """
+SELECT cad_evnt_id, create_date, incident_date, incident_time, pct_cd, boro_nm, patrl_boro_nm, geo_cd_x,
+       geo_cd_y, radio_code, call_source, typ_desc, cip_jobs, add_ts, disp_ts, arrivd_ts, closng_ts,
+       latitude, longitude, reason
+FROM outcomes WHERE reason <> 'kept'"""
+)
+EVENT_TYPE_VOCABULARY_SQL = chain.with_chain("SELECT typ_desc, event_code, calls FROM vocabulary")
+ZONE_CALLS_SQL = chain.with_chain("SELECT * FROM zone_calls")

@@ -45,3 +45,39 @@ def crash_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("accident_count").alias("value")
     )
     return heatmap_matrix(per_zone, "value", fill=0, value_type="long")
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
+DAILY_CRASH_COUNTS_SQL = chain.with_chain("SELECT date, zone, accident_count FROM daily_crash_counts")
+CRASH_DROP_COUNTS_SQL = chain.with_chain(
+    """
+SELECT r.reason, coalesce(c.rows, 0) AS rows
+FROM (VALUES ('missing', 0), ('before_2018', 1), ('zero_latitude', 2), ('outside_grid', 3), ('kept', 4)) r(reason, pos)
+LEFT JOIN (SELECT reason, count(*) AS rows FROM crash_outcomes GROUP BY reason) c ON r.reason = c.reason
+ORDER BY r.pos"""
+)
+CRASH_HOTSPOTS_SQL = chain.with_chain(
+    """
+SELECT CAST(row_number() OVER (ORDER BY accident_count DESC, date, zone) AS INTEGER) AS rank,
+       date, zone, accident_count
+FROM daily_crash_counts ORDER BY accident_count DESC, date, zone LIMIT 10"""
+)
+
+
+def _matrix_sql(source: str, value: str, fill: str) -> str:
+    """Pivot a per-zone value into 42 grid rows by 56 columns c00..c55."""
+    cells = ",\n       ".join(
+        f"coalesce(max(CASE WHEN zone // 42 = {c} THEN {value} END), {fill}) AS c{c:02d}" for c in range(56)
+    )
+    return f"""
+SELECT r.row_index, {cells}
+FROM (SELECT CAST(range AS INTEGER) AS row_index FROM range(42)) r
+LEFT JOIN {source} s ON s.zone % 42 = r.row_index
+GROUP BY r.row_index ORDER BY r.row_index"""
+
+
+CRASH_HEATMAP_MATRIX_SQL = chain.with_chain(
+    "SELECT * FROM (" + _matrix_sql(
+        "(SELECT zone, sum(accident_count) AS total FROM daily_crash_counts GROUP BY zone)", "total", "0"
+    ) + ")"
+)

@@ -181,3 +181,80 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
     write_table(scatter_table(predictions), path("predicted_vs_actual"))
     write_table(residual_table(predictions), path("residual_histogram"))
     return write_table(metrics_table(predictions, scored), path("metrics"))
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
+ZONE_CLASS_RESPONSE_SQL = chain.with_chain(
+    """
+SELECT zone, event_type_value, count(*) AS calls, avg(response_time_in_minutes) AS avg_response
+FROM scored GROUP BY zone, event_type_value"""
+)
+_SCORECARD_SQL = """
+SELECT zone, count(*) AS calls, avg(prediction) AS avg_prediction,
+       avg(response_time_in_minutes) AS avg_response_time, avg(latitude) AS avg_latitude,
+       avg(longitude) AS avg_longitude
+FROM standin GROUP BY zone"""
+ZONE_SCORECARD_SQL = chain.with_chain(_SCORECARD_SQL)
+BEST_ZONES_SQL = chain.with_chain(
+    f"""
+SELECT *, CAST(row_number() OVER (ORDER BY round(avg_prediction, 9), zone) AS INTEGER) AS rank
+FROM ({_SCORECARD_SQL})"""
+)
+WORST_ZONES_SQL = chain.with_chain(
+    f"""
+SELECT *, CAST(row_number() OVER (ORDER BY round(avg_prediction, 9) DESC, zone) AS INTEGER) AS rank
+FROM ({_SCORECARD_SQL})"""
+)
+_METRICS_SQL = """
+SELECT count(*) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, avg(abs(y - p)) AS mae,
+       CASE WHEN var_pop(y) > 0 THEN 1 - sum((y - p) * (y - p)) / (var_pop(y) * count(*)) END AS r2
+FROM (SELECT CAST(response_time_in_minutes AS DOUBLE) AS y, prediction AS p FROM standin)"""
+REGRESSION_METRICS_SQL = chain.with_chain(_METRICS_SQL)
+_CONSTANTS_SQL = """
+constants AS (
+  SELECT avg(response_time_in_minutes) AS mean,
+         (SELECT min(v) FROM (SELECT response_time_in_minutes AS v,
+                                     sum(count(*)) OVER (ORDER BY response_time_in_minutes) AS cum,
+                                     sum(count(*)) OVER () AS n
+                              FROM scored GROUP BY response_time_in_minutes) WHERE 2 * cum >= n) AS median
+  FROM scored),
+baselines AS (
+  SELECT 'mean' AS predictor, 0 AS pos, mean AS value FROM constants
+  UNION ALL SELECT 'median', 1, median FROM constants),
+baseline_rows AS (
+  SELECT b.predictor, b.pos, CAST(b.value AS DOUBLE) AS value, count(s.zone) AS n,
+         sqrt(avg((s.response_time_in_minutes - b.value) ^ 2)) AS rmse,
+         avg(abs(s.response_time_in_minutes - b.value)) AS mae,
+         CASE WHEN var_pop(s.response_time_in_minutes) > 0
+              THEN 1 - sum((s.response_time_in_minutes - b.value) ^ 2)
+                       / (var_pop(s.response_time_in_minutes) * count(*)) END AS r2
+  FROM baselines b, scored s GROUP BY b.predictor, b.pos, b.value)
+"""
+BASELINE_METRICS_SQL = chain.with_chain(
+    "," + _CONSTANTS_SQL + "SELECT predictor, value, rmse, mae, r2 FROM baseline_rows ORDER BY pos"
+)
+RESPONSE_MEAN_MEDIAN_SQL = chain.with_chain(
+    "," + _CONSTANTS_SQL + """
+SELECT (SELECT count(*) FROM scored) AS n, mean AS mean_response, CAST(median AS INTEGER) AS median_response
+FROM constants"""
+)
+DAILY_TREND_SQL = chain.with_chain(
+    """
+SELECT day_of_year, count(*) AS calls, avg(response_time_in_minutes) AS avg_response
+FROM scored GROUP BY day_of_year ORDER BY day_of_year"""
+)
+PREDICTED_VS_ACTUAL_SQL = chain.with_chain(
+    """
+SELECT floor(prediction / 0.5) * 0.5 AS bin_start, response_time_in_minutes AS actual, count(*) AS calls
+FROM standin GROUP BY ALL ORDER BY 1, 2"""
+)
+RESIDUAL_HISTOGRAM_SQL = chain.with_chain(
+    """
+SELECT floor((response_time_in_minutes - prediction) / 0.5) * 0.5 AS bin_start, count(*) AS calls
+FROM standin GROUP BY ALL ORDER BY 1"""
+)
+EVALUATION_REPORT_SQL = chain.with_chain(
+    "," + _CONSTANTS_SQL + f"""
+SELECT 'model' AS predictor, * FROM ({_METRICS_SQL})
+UNION ALL SELECT predictor, n, rmse, mae, r2 FROM baseline_rows"""
+)

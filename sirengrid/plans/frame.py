@@ -14,3 +14,7 @@ def feature_frame(spark: SparkSession, data_dir: str, output_dir: str | None = N
     event class; written as a table, replacing an earlier run's table."""
     built = chain.frame(spark, data_dir, with_event_code=True)
     return write_table(built, table_path(spark, data_dir, "feature_frame", output_dir))
+
+
+# Reference SQL (DuckDB); see ``chain.with_chain``.
+FEATURE_FRAME_SQL = chain.with_chain("SELECT * FROM feature_frame")

@@ -140,3 +140,84 @@ def correlation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     label = "response_time_in_minutes"
     rows = chain.frame(spark, data_dir).na.drop(subset=[label, *CORRELATION_FEATURES])
     return correlations(rows, label, CORRELATION_FEATURES)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.  Ranks
+# order by the exact mean then zone; ties closer than 1e-9 relative do not
+# occur between distinct means of whole-minute labels at these sizes.
+SLOWEST_ZONES_SQL = chain.with_chain(
+    """
+SELECT zone, CAST(row_number() OVER (ORDER BY avg_response DESC, zone) AS INTEGER) AS rank,
+       calls, avg_response, avg_accident_count, avg_prcp, avg_tavg
+FROM (SELECT zone, count(*) AS calls, avg(response_time_in_minutes) AS avg_response,
+             avg(accident_count) AS avg_accident_count, avg(prcp) AS avg_prcp, avg(tavg) AS avg_tavg
+      FROM feature_frame GROUP BY zone)"""
+)
+ZONE_DAY_PANEL_SQL = chain.with_chain(
+    """
+SELECT date, zone, count(*) AS calls, avg(response_time_in_minutes) AS avg_response,
+       max(accident_count) AS accident_count, max(prcp) AS prcp, max(tavg) AS tavg
+FROM feature_frame GROUP BY date, zone"""
+)
+DAILY_CITY_PANEL_SQL = chain.with_chain(
+    """
+SELECT f.date, f.calls, f.avg_response, coalesce(c.crashes, 0) AS crashes, w.prcp, w.tavg
+FROM (SELECT date, count(*) AS calls, avg(response_time_in_minutes) AS avg_response
+      FROM feature_frame GROUP BY date) f
+LEFT JOIN (SELECT date, sum(accident_count) AS crashes FROM daily_crash_counts GROUP BY date) c ON f.date = c.date
+LEFT JOIN daily_weather w ON f.date = w.date
+ORDER BY f.date"""
+)
+RESPONSE_BY_EVENT_CLASS_SQL = chain.with_chain(
+    """
+SELECT event_type_value, count(*) AS calls, avg(response_time_in_minutes) AS avg_response,
+       count(*) / sum(count(*)) OVER () AS share
+FROM feature_frame GROUP BY event_type_value ORDER BY event_type_value"""
+)
+RESPONSE_BY_BOROUGH_SQL = chain.with_chain(
+    """
+SELECT borough, count(*) AS calls, avg(response_time_in_minutes) AS avg_response,
+       CASE borough WHEN 'Bronx' THEN 69157 WHEN 'Brooklyn' THEN 114302 WHEN 'Manhattan' THEN 184058
+                    WHEN 'Queens' THEN 109287 WHEN 'Staten Island' THEN 122431 ELSE 0 END AS mean_income
+FROM (SELECT *, CASE
+        WHEN latitude BETWEEN 40.7850 AND 40.9153 AND longitude BETWEEN -73.9330 AND -73.7654 THEN 'Bronx'
+        WHEN latitude BETWEEN 40.5704 AND 40.7395 AND longitude BETWEEN -74.0421 AND -73.8330 THEN 'Brooklyn'
+        WHEN latitude BETWEEN 40.6804 AND 40.8820 AND longitude BETWEEN -74.0479 AND -73.9070 THEN 'Manhattan'
+        WHEN latitude BETWEEN 40.4895 AND 40.8012 AND longitude BETWEEN -73.9626 AND -73.7004 THEN 'Queens'
+        WHEN latitude BETWEEN 40.4774 AND 40.6512 AND longitude BETWEEN -74.2590 AND -74.0346 THEN 'Staten Island'
+        ELSE 'Unknown' END AS borough FROM feature_frame)
+GROUP BY borough ORDER BY borough"""
+)
+
+
+def _response_matrix_sql() -> str:
+    cells = ",\n       ".join(f"max(CASE WHEN zone // 42 = {c} THEN v END) AS c{c:02d}" for c in range(56))
+    return f"""
+SELECT r.row_index, {cells}
+FROM (SELECT CAST(range AS INTEGER) AS row_index FROM range(42)) r
+LEFT JOIN (SELECT zone, avg(response_time_in_minutes) AS v FROM feature_frame GROUP BY zone) s
+  ON s.zone % 42 = r.row_index
+GROUP BY r.row_index ORDER BY r.row_index"""
+
+
+RESPONSE_HEATMAP_MATRIX_SQL = chain.with_chain(_response_matrix_sql())
+
+
+def _correlation_sql() -> str:
+    parts = []
+    for pos, f in enumerate(CORRELATION_FEATURES):
+        parts.append(
+            f"SELECT '{f}' AS feature, {pos} AS pos, "
+            f"CASE WHEN count(*) >= 2 AND stddev_pop(y) > 0 AND stddev_pop({f}) > 0 "
+            f"THEN covar_pop(y, {f}) / (stddev_pop(y) * stddev_pop({f})) END AS r FROM kept"
+        )
+    features = ", ".join(CORRELATION_FEATURES)
+    nonnull = " AND ".join(f"{f} IS NOT NULL" for f in CORRELATION_FEATURES)
+    return (
+        f", kept AS (SELECT CAST(response_time_in_minutes AS DOUBLE) AS y, {features} FROM feature_frame "
+        f"WHERE response_time_in_minutes IS NOT NULL AND {nonnull})\n"
+        "SELECT feature, r FROM (" + " UNION ALL ".join(parts) + ") ORDER BY pos"
+    )
+
+
+CORRELATION_REPORT_SQL = chain.with_chain("").rstrip() + _correlation_sql() + "\n"

@@ -43,3 +43,15 @@ def calls_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("date")
     )
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
+DAILY_WEATHER_SQL = chain.with_chain("SELECT date, prcp, tavg, stations FROM daily_weather")
+ENRICHED_CALLS_SQL = chain.with_chain("SELECT * FROM enrich_weather")
+CALLS_WITHOUT_WEATHER_SQL = chain.with_chain(
+    """
+SELECT c.date, c.calls, w.date IS NOT NULL AS has_row
+FROM (SELECT date, count(*) AS calls FROM zone_calls GROUP BY date) c
+LEFT JOIN daily_weather w ON c.date = w.date
+WHERE w.prcp IS NULL OR w.tavg IS NULL ORDER BY c.date"""
+)
