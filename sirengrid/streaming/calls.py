@@ -13,8 +13,7 @@ from sirengrid.operators.weather import join_weather
 from sirengrid.operators.zoning import zone_labelled_calls
 from sirengrid.plans import chain
 from sirengrid.sources.schemas import DISPATCH_CALLS_SCHEMA
-from sirengrid.sources.tables import table_location
-from sirengrid.streaming.runner import read_stream, run
+from sirengrid.streaming.runner import export_glob, read_stream, run
 from sirengrid.workspace import table_path
 
 STREAM_ZONED_COLUMNS = (
@@ -60,7 +59,7 @@ def stream_zone_calls(
 ) -> DataFrame:
     """Label and zone dispatch files as they arrive; append to a Parquet table."""
     out = table_path(spark, data_dir, "stream_zone_calls", output_dir)
-    raw = read_stream(spark, table_location(data_dir, "dispatch_calls"), DISPATCH_CALLS_SCHEMA)
+    raw = read_stream(spark, export_glob(data_dir, "dispatch_calls"), DISPATCH_CALLS_SCHEMA)
     zoned = zone_call_stream(raw).select(*STREAM_ZONED_COLUMNS)
     writer = (
         zoned.writeStream.format("parquet")
@@ -82,7 +81,7 @@ def stream_feature_frame(
     shuffling the calls.
     """
     out = table_path(spark, data_dir, "stream_feature_frame", output_dir)
-    raw = read_stream(spark, table_location(data_dir, "dispatch_calls"), DISPATCH_CALLS_SCHEMA)
+    raw = read_stream(spark, export_glob(data_dir, "dispatch_calls"), DISPATCH_CALLS_SCHEMA)
     zoned = zone_call_stream(raw).where(F.col("response_time_in_minutes") < SLOW_LIMIT_MINUTES)
     enriched = join_weather(zoned, chain.weather_by_day(spark, data_dir))
     framed = join_crash_counts(enriched, chain.crash_counts(spark, data_dir)).select(*STREAM_FRAME_COLUMNS)

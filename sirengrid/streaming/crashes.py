@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from sirengrid.functions.grid import DEFAULT_GRID
 from sirengrid.operators.crashes import count_by_day_zone, counted_crashes
 from sirengrid.sources.schemas import CRASH_REPORTS_SCHEMA
-from sirengrid.sources.tables import table_location
-from sirengrid.streaming.runner import read_stream, run
+from sirengrid.streaming.runner import export_glob, read_stream, run
 from sirengrid.workspace import table_path
 
 
@@ -56,7 +55,7 @@ def stream_daily_crash_counts(
     counts it changed.
     """
     out = table_path(spark, data_dir, "stream_daily_crash_counts", output_dir)
-    raw = read_stream(spark, table_location(data_dir, "crash_reports"), CRASH_REPORTS_SCHEMA)
+    raw = read_stream(spark, export_glob(data_dir, "crash_reports"), CRASH_REPORTS_SCHEMA)
     counts = count_by_day_zone(counted_crashes(raw, DEFAULT_GRID))
     writer = (
         counts.writeStream.outputMode("update")

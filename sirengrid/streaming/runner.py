@@ -7,8 +7,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 
+def export_glob(data_dir: str, name: str) -> str:
+    """Glob for an export that is either one ``<name>.parquet`` file or a folder
+    of that name.  The one-letter character class makes the path a pattern,
+    so the stream source watches matching files instead of requiring a folder."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet file stream over ``path`` with a declared schema.
+    """A Parquet file stream over ``path`` (a folder or a glob) with a declared schema.
 
     ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in
     arrival order rather than in one giant batch.
