@@ -18,9 +18,6 @@ US_DATE_PATTERN = r"^\d{2}/\d{2}/\d{4}$"
 US_TIMESTAMP_PATTERN = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AP]M$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
-_SECONDS_PER_DAY = 86400
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -40,30 +37,15 @@ def iso_date(c: Column | str) -> Column:
 def wall_clock_seconds(c: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00 on the wall clock for ``MM/dd/yyyy hh:mm:ss AM`` text.
 
-    The value is plain calendar arithmetic (days * 86400 + time of day), so
-    differences between two readings are exact wall-clock durations.
+    The reading is parsed with an explicit ``+00:00`` offset appended, so it
+    maps to one fixed instant whatever the session time zone: differences are
+    exact wall-clock durations, and a reading inside a daylight-saving gap is
+    still valid.  The pattern check keeps the accepted text strict (two-digit
+    fields, upper-case AM/PM); the parser rejects impossible dates and hours.
     """
     c = _col(c)
-    day = F.try_to_date(F.substring(c, 1, 10), "MM/dd/yyyy")
-    hour = F.substring(c, 12, 2).try_cast("int")
-    minute = F.substring(c, 15, 2).try_cast("int")
-    second = F.substring(c, 18, 2).try_cast("int")
-    afternoon = F.substring(c, 21, 2) == F.lit("PM")
-    valid = (
-        c.rlike(US_TIMESTAMP_PATTERN)
-        & day.isNotNull()
-        & hour.between(1, 12)
-        & (minute <= 59)
-        & (second <= 59)
-    )
-    hour24 = (hour % 12) + F.when(afternoon, F.lit(12)).otherwise(F.lit(0))
-    seconds = (
-        F.unix_date(day).cast("long") * _SECONDS_PER_DAY
-        + hour24.cast("long") * 3600
-        + minute.cast("long") * 60
-        + second.cast("long")
-    )
-    return F.when(valid, seconds)
+    anchored = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")), F.lit("MM/dd/yyyy hh:mm:ss a XXX"))
+    return F.when(c.rlike(US_TIMESTAMP_PATTERN), F.unix_seconds(anchored))
 
 
 def response_minutes(dispatched: Column | str, arrived: Column | str) -> Column:

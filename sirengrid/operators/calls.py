@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID, DegreeGrid
-from sirengrid.functions.parsing import response_minutes, us_date, wall_clock_seconds
+from sirengrid.functions.parsing import us_date, wall_clock_seconds
 
 # Drop reasons in the order they are tested; "kept" rows reach the feature frame.
 CALL_REASONS = ("missing", "not_positive", "outside_grid", "too_slow", "kept")
@@ -35,55 +35,74 @@ def _present_coordinate(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def call_is_complete(
-    incident_date: str = "incident_date",
-    description: str = "typ_desc",
-    dispatched: str = "disp_ts",
-    arrived: str = "arrivd_ts",
-    lat: str = "latitude",
-    lon: str = "longitude",
-) -> Column:
-    """True when every field the label and the zone need is present and parses."""
+def with_parsed_fields(raw: DataFrame) -> DataFrame:
+    """Add the parsed incident date and wall-clock dispatch and arrival times.
+
+    Each text field is parsed exactly once into its own column; the label and
+    the drop reasons are then cheap expressions over those columns, which keeps
+    the generated code small and fast.
+    """
+    return raw.withColumns(
+        {
+            "_incident": us_date("incident_date"),
+            "_dispatched": wall_clock_seconds("disp_ts"),
+            "_arrived": wall_clock_seconds("arrivd_ts"),
+        }
+    )
+
+
+def _complete() -> Column:
     ok = (
-        us_date(incident_date).isNotNull()
-        & F.col(description).isNotNull()
-        & wall_clock_seconds(dispatched).isNotNull()
-        & wall_clock_seconds(arrived).isNotNull()
-        & _present_coordinate(F.col(lat))
-        & _present_coordinate(F.col(lon))
+        F.col("_incident").isNotNull()
+        & F.col("typ_desc").isNotNull()
+        & F.col("_dispatched").isNotNull()
+        & F.col("_arrived").isNotNull()
+        & _present_coordinate(F.col("latitude"))
+        & _present_coordinate(F.col("longitude"))
     )
     return F.coalesce(ok, F.lit(False))
 
 
+def _minutes() -> Column:
+    gap = F.col("_arrived") - F.col("_dispatched")
+    whole = F.floor(F.abs(gap) / F.lit(60))
+    return F.when(gap >= 0, whole).otherwise(-whole).cast("int")
+
+
 def call_outcome(
     grid: DegreeGrid = DEFAULT_GRID, slow_limit: int = SLOW_LIMIT_MINUTES
 ) -> Column:
-    """Name of the first rule a raw call fails, or ``kept``."""
-    minutes = response_minutes("disp_ts", "arrivd_ts")
+    """Name of the first rule a call fails, or ``kept`` (needs ``with_parsed_fields``)."""
     return (
-        F.when(~call_is_complete(), F.lit("missing"))
-        .when(minutes <= 0, F.lit("not_positive"))
+        F.when(~_complete(), F.lit("missing"))
+        .when(_minutes() <= 0, F.lit("not_positive"))
         .when(~grid.inside("latitude", "longitude"), F.lit("outside_grid"))
-        .when(minutes >= slow_limit, F.lit("too_slow"))
+        .when(_minutes() >= slow_limit, F.lit("too_slow"))
         .otherwise(F.lit("kept"))
     )
 
 
+def with_reason(raw: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
+    """Every raw call, unchanged, plus ``reason``: the first rule it fails."""
+    return with_parsed_fields(raw).withColumn("reason", call_outcome(grid)).select(*raw.columns, "reason")
+
+
 def label_calls(raw: DataFrame) -> DataFrame:
     """Labelled calls: complete rows with a positive whole-minute response.
 
     Repeated export rows stay repeated; the description is kept verbatim.
     """
-    minutes = response_minutes("disp_ts", "arrivd_ts")
     return (
-        raw.where(call_is_complete())
+        with_parsed_fields(raw.select("cad_evnt_id", "incident_date", "typ_desc", "disp_ts", "arrivd_ts",
+                                      "latitude", "longitude"))
+        .where(_complete())
         .select(
             F.col("cad_evnt_id"),
-            us_date("incident_date").alias("incident_date"),
+            F.col("_incident").alias("incident_date"),
             F.col("typ_desc"),
             F.col("latitude"),
             F.col("longitude"),
-            minutes.alias("response_time_in_minutes"),
+            _minutes().alias("response_time_in_minutes"),
         )
         .where(F.col("response_time_in_minutes") > 0)
     )

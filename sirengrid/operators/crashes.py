@@ -17,9 +17,14 @@ CRASH_REASONS = ("missing", "before_2018", "zero_latitude", "outside_grid", "kep
 FIRST_CRASH_DATE = dt.date(2018, 1, 1)
 
 
-def crash_outcome(grid: DegreeGrid = DEFAULT_GRID, first_date: dt.date = FIRST_CRASH_DATE) -> Column:
-    """Name of the first rule a crash report fails, or ``kept``."""
-    day = us_date("crash_date")
+def crash_outcome(
+    grid: DegreeGrid = DEFAULT_GRID, first_date: dt.date = FIRST_CRASH_DATE, day: Column | None = None
+) -> Column:
+    """Name of the first rule a crash report fails, or ``kept``.
+
+    ``day`` is the parsed crash date when the caller has already parsed it.
+    """
+    day = us_date("crash_date") if day is None else day
     missing = day.isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
     return (
         F.when(missing, F.lit("missing"))
@@ -33,15 +38,16 @@ def crash_outcome(grid: DegreeGrid = DEFAULT_GRID, first_date: dt.date = FIRST_C
 def counted_crashes(crashes: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
     """Crash reports that count: (date, zone) of every kept report.
 
-    The filter is written on the raw columns so the Parquet scan prunes to
-    three columns and receives the null checks as pushed filters.
+    The null checks are written on the raw columns so the Parquet scan prunes
+    to three columns and receives them as pushed filters; the date is parsed
+    once into its own column.
     """
-    day = us_date("crash_date")
-    return (
-        crashes.select("crash_date", "latitude", "longitude")
-        .where(F.col("crash_date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .where(crash_outcome(grid) == "kept")
-        .select(day.alias("date"), grid.zone("latitude", "longitude").alias("zone"))
+    present = F.col("crash_date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    parsed = crashes.select("crash_date", "latitude", "longitude").where(present).withColumn(
+        "date", us_date("crash_date")
+    )
+    return parsed.where(crash_outcome(grid, day=F.col("date")) == "kept").select(
+        "date", grid.zone("latitude", "longitude").alias("zone")
     )
 
 

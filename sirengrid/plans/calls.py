@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID
-from sirengrid.operators.calls import CALL_REASONS, call_outcome, reason_counts
+from sirengrid.operators.calls import CALL_REASONS, reason_counts, with_reason
 from sirengrid.operators.zoning import description_vocabulary, zone_labelled_calls
 from sirengrid.plans import chain
 from sirengrid.sources.sinks import write_partitioned, write_table
@@ -30,7 +30,7 @@ def prepare_calls(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def calls_with_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw call with the first rule it fails (``kept`` when none)."""
-    return read_dispatch_calls(spark, data_dir).withColumn("reason", call_outcome(DEFAULT_GRID))
+    return with_reason(read_dispatch_calls(spark, data_dir), DEFAULT_GRID)
 
 
 def call_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
