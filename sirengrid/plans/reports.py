@@ -131,6 +131,31 @@ def response_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap_matrix(per_zone, "value", fill=None, value_type="double")
 
 
+def zone_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone: calls and mean response on wet days (rain above 0) and dry days,
+    and the wet-minus-dry gap, over calls whose day has known rain.
+
+    Zones whose responses slow most in rain are the first candidates for
+    extra wet-weather cover.  One aggregation, at most one row per zone.
+    """
+    y = F.col("response_time_in_minutes")
+    wet = F.col("prcp") > 0
+    per_zone = (
+        chain.frame(spark, data_dir)
+        .where(F.col("prcp").isNotNull())
+        .groupBy("zone")
+        .agg(
+            F.count(F.when(wet, 1)).alias("wet_calls"),
+            F.count(F.when(~wet, 1)).alias("dry_calls"),
+            F.avg(F.when(wet, y)).alias("wet_avg_response"),
+            F.avg(F.when(~wet, y)).alias("dry_avg_response"),
+        )
+    )
+    return per_zone.withColumn(
+        "wet_minus_dry", F.col("wet_avg_response") - F.col("dry_avg_response")
+    ).orderBy("zone")
+
+
 # Features whose correlation with the label is reported, in report order.
 CORRELATION_FEATURES = ("tavg", "prcp", "event_type_value", "zone", "day_of_year")
 
@@ -221,3 +246,12 @@ def _correlation_sql() -> str:
 
 
 CORRELATION_REPORT_SQL = chain.with_chain("").rstrip() + _correlation_sql() + "\n"
+ZONE_WEATHER_SENSITIVITY_SQL = chain.with_chain(
+    """
+SELECT zone, count(*) FILTER (WHERE prcp > 0) AS wet_calls, count(*) FILTER (WHERE prcp = 0) AS dry_calls,
+       avg(response_time_in_minutes) FILTER (WHERE prcp > 0) AS wet_avg_response,
+       avg(response_time_in_minutes) FILTER (WHERE prcp = 0) AS dry_avg_response,
+       avg(response_time_in_minutes) FILTER (WHERE prcp > 0)
+         - avg(response_time_in_minutes) FILTER (WHERE prcp = 0) AS wet_minus_dry
+FROM feature_frame WHERE prcp IS NOT NULL GROUP BY zone ORDER BY zone"""
+)
