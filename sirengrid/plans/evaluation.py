@@ -10,15 +10,13 @@ always broadcast: attaching predictions never shuffles the calls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirengrid.operators.charts import binned_counts
 from sirengrid.operators.metrics import (
     baseline_metrics as constant_baselines,
     least_squares,
     mean_and_median,
-    regression_metrics as prediction_metrics,
 )
 from sirengrid.operators.ranking import rank_with_tolerance
 from sirengrid.plans import chain
@@ -38,16 +36,29 @@ def zone_class_means(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_standin_prediction(scored: DataFrame) -> DataFrame:
-    """Add ``prediction``: the mean response of the row's zone and event class."""
-    means = zone_class_means(scored).select(
-        "zone", "event_type_value", F.col("avg_response").alias("prediction")
+def standin_cells(scored: DataFrame) -> DataFrame:
+    """The scored rows collapsed to one row per (zone, class, label), with the
+    stand-in prediction of the cell.
+
+    ``c`` counts the rows of a cell and ``lat_sum`` / ``lon_sum`` add their
+    positions.  Labels are whole minutes, so the table is bounded by zones x
+    classes x label values, and every stand-in report below is an exact sum
+    over it: the calls are read once, combined map-side, and never joined
+    back to their group means.
+    """
+    cells = scored.groupBy("zone", "event_type_value", F.col(LABEL).cast("double").alias("y")).agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("latitude").alias("lat_sum"),
+        F.sum("longitude").alias("lon_sum"),
+    )
+    group = Window.partitionBy("zone", "event_type_value")
+    return cells.withColumn(
+        "prediction", F.sum(F.col("y") * F.col("c")).over(group) / F.sum("c").over(group)
     )
-    return scored.join(F.broadcast(means), ["zone", "event_type_value"], "inner")
 
 
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_standin_prediction(chain.scored_frame(spark, data_dir))
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standin_cells(chain.scored_frame(spark, data_dir))
 
 
 def zone_class_response(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +66,20 @@ def zone_class_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_class_means(chain.scored_frame(spark, data_dir)).orderBy("zone", "event_type_value")
 
 
-def scorecard(predictions: DataFrame) -> DataFrame:
+def scorecard(cells: DataFrame) -> DataFrame:
     """Per zone: calls, mean prediction, mean response and mean call position."""
-    return predictions.groupBy("zone").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.avg("prediction").alias("avg_prediction"),
-        F.avg(LABEL).alias("avg_response_time"),
-        F.avg("latitude").alias("avg_latitude"),
-        F.avg("longitude").alias("avg_longitude"),
+    c = F.col("c")
+    return cells.groupBy("zone").agg(
+        F.sum(c).alias("calls"),
+        (F.sum(c * F.col("prediction")) / F.sum(c)).alias("avg_prediction"),
+        (F.sum(c * F.col("y")) / F.sum(c)).alias("avg_response_time"),
+        (F.sum("lat_sum") / F.sum(c)).alias("avg_latitude"),
+        (F.sum("lon_sum") / F.sum(c)).alias("avg_longitude"),
     )
 
 
 def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard(_predictions(spark, data_dir)).orderBy("zone")
+    return scorecard(_cells(spark, data_dir)).orderBy("zone")
 
 
 _RANKED = ("zone", "calls", "avg_prediction", "avg_response_time", "avg_latitude", "avg_longitude", "rank")
@@ -80,19 +92,41 @@ def rank_zones(card: DataFrame, best_first: bool) -> DataFrame:
 
 def best_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zones from the lowest mean predicted response; written as its own table."""
-    ranked = rank_zones(scorecard(_predictions(spark, data_dir)), best_first=True)
+    ranked = rank_zones(scorecard(_cells(spark, data_dir)), best_first=True)
     return write_table(ranked, table_path(spark, data_dir, "best_zones", output_dir))
 
 
 def worst_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zones from the highest mean predicted response; written apart from best_zones."""
-    ranked = rank_zones(scorecard(_predictions(spark, data_dir)), best_first=False)
+    ranked = rank_zones(scorecard(_cells(spark, data_dir)), best_first=False)
     return write_table(ranked, table_path(spark, data_dir, "worst_zones", output_dir))
 
 
+def cell_metrics(cells: DataFrame) -> DataFrame:
+    """n, RMSE, MAE and R squared of the cells' predictions, weighted by ``c``.
+
+    Equal to ``regression_metrics`` over the rows the cells summarise.
+    """
+    c, y, p = F.col("c"), F.col("y"), F.col("prediction")
+    everything = Window.partitionBy(F.lit(1))
+    weighted = cells.withColumn("_mean", F.sum(c * y).over(everything) / F.sum(c).over(everything))
+    sums = weighted.agg(
+        F.sum(c).alias("n"),
+        F.sum(c * (y - p) * (y - p)).alias("_sse"),
+        F.sum(c * F.abs(y - p)).alias("_sae"),
+        F.sum(c * (y - F.col("_mean")) * (y - F.col("_mean"))).alias("_sst"),
+    )
+    return sums.select(
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.sqrt(F.try_divide("_sse", "n")).alias("rmse"),
+        F.try_divide("_sae", "n").alias("mae"),
+        F.when(F.col("_sst") > 0, F.lit(1.0) - F.col("_sse") / F.col("_sst")).alias("r2"),
+    )
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, RMSE, MAE and R squared of the stand-in prediction."""
-    return prediction_metrics(_predictions(spark, data_dir), LABEL, "prediction")
+    return cell_metrics(_cells(spark, data_dir))
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,26 +157,30 @@ def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_by_day(chain.scored_frame(spark, data_dir))
 
 
-def scatter_table(predictions: DataFrame) -> DataFrame:
-    binned = binned_counts(predictions, "prediction", BIN_WIDTH, [F.col(LABEL).cast("int").alias("actual")])
-    return binned.select("bin_start", "actual", F.col("calls").cast("long")).orderBy("bin_start", "actual")
+def scatter_table(cells: DataFrame) -> DataFrame:
+    binned = cells.groupBy(
+        (F.floor(F.col("prediction") / BIN_WIDTH) * BIN_WIDTH).cast("double").alias("bin_start"),
+        F.col("y").cast("int").alias("actual"),
+    ).agg(F.sum("c").cast("long").alias("calls"))
+    return binned.orderBy("bin_start", "actual")
 
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per half-minute prediction bin and actual minutes: the scatter-plot table."""
-    return scatter_table(_predictions(spark, data_dir))
+    return scatter_table(_cells(spark, data_dir))
 
 
-def residual_table(predictions: DataFrame) -> DataFrame:
-    residuals = predictions.withColumn("_residual", F.col(LABEL) - F.col("prediction"))
-    return binned_counts(residuals, "_residual", BIN_WIDTH).select(
-        "bin_start", F.col("calls").cast("long")
-    ).orderBy("bin_start")
+def residual_table(cells: DataFrame) -> DataFrame:
+    residual = F.col("y") - F.col("prediction")
+    binned = cells.groupBy((F.floor(residual / BIN_WIDTH) * BIN_WIDTH).cast("double").alias("bin_start")).agg(
+        F.sum("c").cast("long").alias("calls")
+    )
+    return binned.orderBy("bin_start")
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls per half-minute bin of actual minus predicted minutes."""
-    return residual_table(_predictions(spark, data_dir))
+    return residual_table(_cells(spark, data_dir))
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,11 +188,9 @@ def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return least_squares(chain.scored_frame(spark, data_dir), LABEL, COEFFICIENT_FEATURES)
 
 
-def metrics_table(predictions: DataFrame, scored: DataFrame) -> DataFrame:
+def metrics_table(cells: DataFrame, scored: DataFrame) -> DataFrame:
     """Model, mean and median rows of n, RMSE, MAE and R squared."""
-    model = prediction_metrics(predictions, LABEL, "prediction").select(
-        F.lit("model").alias("predictor"), "n", "rmse", "mae", "r2"
-    )
+    model = cell_metrics(cells).select(F.lit("model").alias("predictor"), "n", "rmse", "mae", "r2")
     baselines = constant_baselines(scored, LABEL).select("predictor", "n", "rmse", "mae", "r2")
     return model.unionByName(baselines)
 
@@ -172,15 +208,15 @@ def evaluation_report(spark: SparkSession, data_dir: str, output_dir: str | None
         return table_path(spark, data_dir, f"evaluation_report/{name}", output_dir)
 
     scored = write_table(chain.scored_frame(spark, data_dir), path("scored_calls"))
-    predictions = with_standin_prediction(scored)
-    card = scorecard(predictions)
+    cells = write_table(standin_cells(scored), path("standin_cells"))
+    card = scorecard(cells)
     write_table(rank_zones(card, best_first=True), path("best_zones"))
     write_table(rank_zones(card, best_first=False), path("worst_zones"))
     write_table(least_squares(scored, LABEL, COEFFICIENT_FEATURES), path("linear_coefficients"))
     write_table(trend_by_day(scored), path("daily_trend"))
-    write_table(scatter_table(predictions), path("predicted_vs_actual"))
-    write_table(residual_table(predictions), path("residual_histogram"))
-    return write_table(metrics_table(predictions, scored), path("metrics"))
+    write_table(scatter_table(cells), path("predicted_vs_actual"))
+    write_table(residual_table(cells), path("residual_histogram"))
+    return write_table(metrics_table(cells, scored), path("metrics"))
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
