@@ -60,6 +60,23 @@ class DegreeGrid:
         )
         return F.coalesce(ok, F.lit(False))
 
+    def bounding_box(self, lat: Column | str, lon: Column | str, margin: float = 1e-6) -> Column:
+        """A slightly widened range test on the raw columns.
+
+        Plain comparisons with literals are pushed into the Parquet scan, so
+        row groups whose min/max statistics lie off the grid are skipped.  It
+        is only a pre-filter: ``inside`` decides membership.
+        """
+        lat, lon = _c(lat), _c(lon)
+        south = self.north - self.rows * self.cell
+        east = self.west + self.columns * self.cell
+        return (
+            (lat >= south - margin)
+            & (lat <= self.north + margin)
+            & (lon >= self.west - margin)
+            & (lon <= east + margin)
+        )
+
     def column_index(self, lon: Column | str) -> Column:
         return F.floor(self._x(_c(lon))).cast("int")
 

@@ -43,7 +43,7 @@ def counted_crashes(crashes: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> Data
     once into its own column.
     """
     present = F.col("crash_date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    parsed = crashes.select("crash_date", "latitude", "longitude").where(present).withColumn(
+    parsed = crashes.select("crash_date", "latitude", "longitude").where(present & grid.bounding_box("latitude", "longitude")).withColumn(
         "date", us_date("crash_date")
     )
     return parsed.where(crash_outcome(grid, day=F.col("date")) == "kept").select(

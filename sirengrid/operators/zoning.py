@@ -22,7 +22,7 @@ def assign_zone(
     A point-in-cell test for a regular lattice is arithmetic, so this is a
     filter plus a projection: no spatial join and no shuffle.
     """
-    return df.where(grid.inside(lat, lon)).withColumn(zone, grid.zone(lat, lon))
+    return df.where(grid.bounding_box(lat, lon)).where(grid.inside(lat, lon)).withColumn(zone, grid.zone(lat, lon))
 
 
 def add_zone_centre(df: DataFrame, grid: DegreeGrid = DEFAULT_GRID, zone: str = "zone") -> DataFrame:

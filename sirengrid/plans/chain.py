@@ -16,6 +16,7 @@ from sirengrid.functions.grid import DEFAULT_GRID, DegreeGrid
 from sirengrid.operators.calls import label_calls
 from sirengrid.operators.crashes import count_by_day_zone, counted_crashes
 from sirengrid.operators.frame import build_feature_frame, scored_rows
+from sirengrid.operators.joins import freeze
 from sirengrid.operators.weather import daily_weather, join_weather
 from sirengrid.operators.zoning import description_vocabulary, zone_labelled_calls
 from sirengrid.sources.tables import (
@@ -60,8 +61,12 @@ def zoned_calls(
     spark: SparkSession, data_dir: str, with_event_code: bool = True, grid: DegreeGrid = DEFAULT_GRID
 ) -> DataFrame:
     labelled = labelled_calls(spark, data_dir)
-    vocabulary = description_vocabulary(labelled) if with_event_code else None
-    return zone_labelled_calls(labelled, vocabulary, grid)
+    if not with_event_code:
+        return zone_labelled_calls(labelled, None, grid)
+    # The vocabulary and the zoning both read the labelled calls: store the
+    # narrow labelled table once so the export's text is parsed a single time.
+    stored = freeze(labelled)
+    return zone_labelled_calls(stored, description_vocabulary(stored), grid)
 
 
 def weather_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
