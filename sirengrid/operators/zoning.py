@@ -30,6 +30,27 @@ def add_zone_centre(df: DataFrame, grid: DegreeGrid = DEFAULT_GRID, zone: str =
     return df.withColumns({"zone_lat": grid.centre_lat(zone), "zone_lon": grid.centre_lon(zone)})
 
 
+def grid_cells(spark, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
+    """One row per grid cell: zone id, row and column, bounds and centre.
+
+    Built from ``spark.range`` over the zone ids, so it is generated on the
+    executors like any other table.
+    """
+    zone = F.col("id").cast("int")
+    cells = spark.range(grid.zones).select(zone.alias("zone"))
+    return cells.select(
+        "zone",
+        grid.zone_row("zone").alias("row_index"),
+        grid.zone_column("zone").alias("column_index"),
+        (F.lit(grid.west) + grid.zone_column("zone") * F.lit(grid.cell)).alias("west"),
+        (F.lit(grid.west) + (grid.zone_column("zone") + 1) * F.lit(grid.cell)).alias("east"),
+        (F.lit(grid.north) - grid.zone_row("zone") * F.lit(grid.cell)).alias("north"),
+        (F.lit(grid.north) - (grid.zone_row("zone") + 1) * F.lit(grid.cell)).alias("south"),
+        grid.centre_lat("zone").alias("centre_lat"),
+        grid.centre_lon("zone").alias("centre_lon"),
+    )
+
+
 def description_vocabulary(calls: DataFrame, column: str = "typ_desc") -> DataFrame:
     """Distinct descriptions with their call counts and 0-based code.
 

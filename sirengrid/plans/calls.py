@@ -97,13 +97,24 @@ def shard_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def _shard_fingerprints(shards: DataFrame) -> dict[int, str]:
+    """Row count and order-independent checksum of each shard (four rows)."""
+    columns = [c for c in shards.columns if c != "shard"]
+    sums = shards.groupBy("shard").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")).alias("h"),
+    )
+    return {r["shard"]: f"{r['n']}:{r['h']}" for r in sums.collect()}
+
+
 def zone_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone the written shards one at a time, resumably.
 
     Event codes come from the vocabulary of all labelled calls, written once.
-    Each shard is zoned by its own job into its own folder (overwriting
-    that folder only), and a finished shard is recorded in a small ledger
-    table; a rerun after a stop skips the shards already recorded.
+    Each shard is zoned by its own job into its own folder (overwriting that
+    folder only), and a finished shard is recorded in a small ledger table
+    with a fingerprint of its input rows.  A rerun after a stop skips every
+    shard whose input is unchanged since it was recorded.
     """
     shard_root = table_path(spark, data_dir, "shard_calls", output_dir)
     shards = _read_shards(spark, shard_root)
@@ -113,19 +124,20 @@ def zone_shards(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     ledger_path = table_path(spark, data_dir, "zone_shards_done", output_dir)
     vocab_path = table_path(spark, data_dir, "zone_shards_vocabulary", output_dir)
 
+    current = _shard_fingerprints(shards)
     ledger = _read_shards(spark, ledger_path)
-    done = set() if ledger is None else {r.shard for r in ledger.select("shard").distinct().collect()}
+    recorded = set() if ledger is None else {(r.shard, r.fingerprint) for r in ledger.collect()}
+    pending = [s for s in range(SHARDS) if (s, current.get(s, "0:None")) not in recorded]
     vocabulary = _read_shards(spark, vocab_path)
-    if vocabulary is None or len(done) == 0:
+    if vocabulary is None or len(pending) == SHARDS:
         vocabulary = write_table(description_vocabulary(chain.labelled_calls(spark, data_dir)), vocab_path)
 
-    for shard in range(SHARDS):
-        if shard in done:
-            continue
+    for shard in pending:
         part = shards.where(F.col("shard") == shard).drop("shard")
         zoned = chain.ordered(zone_labelled_calls(part, vocabulary, DEFAULT_GRID), chain.ZONED_COLUMNS)
         zoned.write.mode("overwrite").parquet(f"{out_root}/shard={shard}")
-        spark.createDataFrame([(shard,)], "shard int").write.mode("append").parquet(ledger_path)
+        done = spark.createDataFrame([(shard, current.get(shard, "0:None"))], "shard int, fingerprint string")
+        done.write.mode("append").parquet(ledger_path)
 
     return spark.read.option("basePath", out_root).parquet(out_root)
 

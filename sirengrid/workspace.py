@@ -18,7 +18,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-_APP_FOLDER = "sirengrid"
+_APP_FOLDER = "sirengrid-v1"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -85,3 +85,30 @@ def test_boroughs_and_incomes(spark):
     assert [r.b for r in rows] == ["Bronx", "Brooklyn", "Manhattan", "Queens", "Staten Island", "Unknown"]
     assert [r.k for r in rows] == [69, 114, 184, 109, 122, 0]
     assert math.isclose(rows[0].i, 69157)
+
+
+def test_select_by_position_and_cast(spark, ansi):
+    from sirengrid.operators.columns import cast_numeric, select_by_position
+
+    df = spark.createDataFrame([("a", "1.5", "x", "2020")], "c0 string, c1 string, c2 string, c3 string")
+    picked = select_by_position(df, [2, 1], keep=("c3",))
+    assert picked.columns == ["c1", "c2", "c3"]
+    with pytest.raises(ValueError):
+        select_by_position(df, [4])
+    cast = cast_numeric(picked, ["c1", "c2"]).first()
+    assert cast.c1 == 1.5 and cast.c2 is None
+
+
+def test_grid_cells_and_income_layers(spark):
+    from sirengrid.plans.regions import income_cells, income_heatmap_matrix
+
+    cells = income_cells(spark)
+    assert cells.count() == DEFAULT_GRID.zones
+    z = cells.where("zone = 1149").first()
+    assert (z.row_index, z.column_index) == (15, 27)
+    assert z.centre_lat == pytest.approx(40.76053, abs=1e-9)
+    assert z.borough == "Brooklyn" or z.borough == "Manhattan"
+    matrix = income_heatmap_matrix(spark)
+    rows = matrix.collect()
+    assert len(rows) == 42 and len(matrix.columns) == 57
+    assert rows[z.row_index][f"c{z.column_index:02d}"] == z.income_index
