@@ -93,3 +93,14 @@ def stream_feature_frame(
     )
     run(writer, once)
     return spark.read.parquet(f"{out}/data")
+
+
+# Reference SQL (DuckDB) for the final output of the jobs above; see
+# ``sirengrid.plans.chain.with_chain``.
+STREAM_ZONE_CALLS_SQL = chain.with_chain(
+    f"""
+SELECT cad_evnt_id, date, typ_desc, latitude, longitude, response_time_in_minutes, zone, day_of_year,
+       zone_lat, zone_lon, {chain.EVENT_CLASS_SQL} AS event_type_value
+FROM zone_calls"""
+)
+STREAM_FEATURE_FRAME_SQL = chain.with_chain("SELECT * EXCLUDE (event_code) FROM feature_frame")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID
 from sirengrid.operators.crashes import count_by_day_zone, counted_crashes
+from sirengrid.plans import chain
 from sirengrid.sources.schemas import CRASH_REPORTS_SCHEMA
 from sirengrid.streaming.runner import export_glob, read_stream, run
 from sirengrid.workspace import table_path
@@ -64,3 +65,7 @@ def stream_daily_crash_counts(
     )
     run(writer, once)
     return current_counts(spark, f"{out}/changes")
+
+
+# Reference SQL (DuckDB) for the final table: the batch daily counts.
+STREAM_DAILY_CRASH_COUNTS_SQL = chain.with_chain("SELECT date, zone, accident_count FROM daily_crash_counts")

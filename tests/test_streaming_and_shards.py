@@ -40,6 +40,18 @@ def test_stream_crash_counts_equal_batch_and_resume(spark, tiny, scratch_dir):
     assert _multiset(again, cols) == _multiset(batch, cols)
 
 
+def test_streams_match_reference_sql(spark, odd, scratch_dir):
+    from sirengrid.testing import compare
+
+    for job, sql in (
+        (stream_calls.stream_zone_calls, stream_calls.STREAM_ZONE_CALLS_SQL),
+        (stream_calls.stream_feature_frame, stream_calls.STREAM_FEATURE_FRAME_SQL),
+        (stream_crashes.stream_daily_crash_counts, stream_crashes.STREAM_DAILY_CRASH_COUNTS_SQL),
+    ):
+        ok, message = compare(job(spark, odd, scratch_dir), sql, odd)
+        assert ok, message
+
+
 def test_upsert_keeps_latest_count(spark, scratch_dir):
     path = f"{scratch_dir}/changes"
     write = stream_crashes.upsert_changes(path)
