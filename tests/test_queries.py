@@ -1,7 +1,7 @@
 """Each job against its reference SQL (DuckDB, in process) on real tables.
 
 The odd-rows copy holds nulls, repeated rows and repeated keys; every job
-must agree with its reference there too.
+must agree with its reference SQL there too.
 """
 
 from __future__ import annotations
