@@ -91,21 +91,27 @@ def label_calls(raw: DataFrame) -> DataFrame:
     """Labelled calls: complete rows with a positive whole-minute response.
 
     Repeated export rows stay repeated; the description is kept verbatim.
+
+    Written as a flat map: each raw row yields a one-element array of its
+    labelled row, or null when it is rejected, and ``inline`` expands it.  A
+    plain filter on the parsed fields would be pushed below the projection
+    that parses them, and Spark would then parse every field twice; here each
+    field is parsed once.
     """
-    return (
-        with_parsed_fields(raw.select("cad_evnt_id", "incident_date", "typ_desc", "disp_ts", "arrivd_ts",
-                                      "latitude", "longitude"))
-        .where(_complete())
-        .select(
-            F.col("cad_evnt_id"),
-            F.col("_incident").alias("incident_date"),
-            F.col("typ_desc"),
-            F.col("latitude"),
-            F.col("longitude"),
-            _minutes().alias("response_time_in_minutes"),
-        )
-        .where(F.col("response_time_in_minutes") > 0)
+    fields = with_parsed_fields(
+        raw.select("cad_evnt_id", "incident_date", "typ_desc", "disp_ts", "arrivd_ts", "latitude", "longitude")
+    )
+    labelled = F.struct(
+        F.col("cad_evnt_id").alias("cad_evnt_id"),
+        F.col("_incident").alias("incident_date"),
+        F.col("typ_desc").alias("typ_desc"),
+        F.col("latitude").alias("latitude"),
+        F.col("longitude").alias("longitude"),
+        _minutes().alias("response_time_in_minutes"),
     )
+    keep = _complete() & F.coalesce(_minutes() > 0, F.lit(False))
+    # A null array (rejected row) expands to no rows.
+    return fields.select(F.inline(F.when(keep, F.array(labelled))))
 
 
 def reason_counts(with_reason: DataFrame, reasons: tuple[str, ...], column: str = "reason") -> DataFrame:

@@ -1,11 +1,13 @@
 """Evaluation of response-time predictions.
 
 The scored rows are frame rows with both rain and temperature known.  The
-reports here work for any prediction column; the default predictor is the
-stand-in model "mean response of the call's zone and event class", which
-needs no fitted model and is exactly reproducible.  Its lookup table has one
-row per zone and class, so it is bounded by 2,352 zones x 4 classes and is
-always broadcast: attaching predictions never shuffles the calls.
+predictor evaluated here is the stand-in model "mean response of the call's
+zone and event class", which needs no fitted model and is exactly
+reproducible.  Because labels are whole minutes, every report is an exact
+sum over a table of (zone, class, label) cells, bounded by 2,352 zones x 4
+classes x the label values: the calls are read once, combined map-side, and
+never joined back to their group means.  To score another prediction column
+row by row, use ``sirengrid.operators.metrics.regression_metrics``.
 """
 
 from __future__ import annotations
