@@ -38,17 +38,19 @@ def crash_outcome(
 def counted_crashes(crashes: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
     """Crash reports that count: (date, zone) of every kept report.
 
-    The null checks are written on the raw columns so the Parquet scan prunes
-    to three columns and receives them as pushed filters; the date is parsed
-    once into its own column.
+    The null and range checks are written on the raw columns so the Parquet
+    scan prunes to three columns and receives them as pushed filters; the
+    date is parsed once into its own column.
     """
     present = F.col("crash_date").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    parsed = crashes.select("crash_date", "latitude", "longitude").where(present & grid.bounding_box("latitude", "longitude")).withColumn(
-        "date", us_date("crash_date")
-    )
-    return parsed.where(crash_outcome(grid, day=F.col("date")) == "kept").select(
-        "date", grid.zone("latitude", "longitude").alias("zone")
-    )
+    parsed = crashes.select("crash_date", "latitude", "longitude").where(
+        present & grid.bounding_box("latitude", "longitude")
+    ).withColumn("date", us_date("crash_date"))
+    kept = crash_outcome(grid, day=F.col("date")) == "kept"
+    counted = F.struct(F.col("date").alias("date"), grid.zone("latitude", "longitude").alias("zone"))
+    # Flat map (see label_calls): a kept report yields one row, others none,
+    # and the date is parsed once rather than again in a pushed-down filter.
+    return parsed.select(F.inline(F.when(kept, F.array(counted))))
 
 
 def count_by_day_zone(kept: DataFrame) -> DataFrame:
