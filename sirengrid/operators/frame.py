@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.events import event_class
 from sirengrid.operators.calls import SLOW_LIMIT_MINUTES
-from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, freeze
+from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, freeze, join_dimension
 
 
 def join_crash_counts(
@@ -17,10 +17,11 @@ def join_crash_counts(
 
     The counts have at most one row per day and zone.  They are broadcast
     when the checked row count allows; beyond it the join shuffles on
-    (date, zone) and adaptive execution splits any skewed pair.
+    (date, zone) with salted keys, so a hot day and zone is split over
+    several tasks.
     """
     side = freeze(counts.select("date", "zone", "accident_count"))
-    joined = calls.join(broadcast_if_small(side, max_broadcast_rows), ["date", "zone"], "left")
+    joined = join_dimension(calls, side, ["date", "zone"], "left", max_broadcast_rows)
     return joined.withColumn("accident_count", F.coalesce(F.col("accident_count"), F.lit(0)).cast("long"))
 
 

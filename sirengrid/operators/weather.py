@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.parsing import iso_date
-from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, freeze
+from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, freeze, join_dimension
 
 
 def mean_temperature(tmin: str = "tmin", tmax: str = "tmax"):
@@ -46,7 +46,8 @@ def join_weather(
 
     ``daily`` has one row per date, so every call appears exactly once.  It is
     checkpointed, counted and broadcast when small (a date-keyed table grows by
-    one row a day), so the call rows are never shuffled for this join.
+    one row a day), so the call rows are never shuffled for this join; a
+    larger table falls back to a salted shuffle join.
     """
     side = freeze(daily.select("date", "prcp", "tavg"))
-    return calls.join(broadcast_if_small(side, max_broadcast_rows), "date", "left")
+    return join_dimension(calls, side, ["date"], "left", max_broadcast_rows)

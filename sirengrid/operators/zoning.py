@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID, DegreeGrid
 from sirengrid.operators.indexing import with_ordinal
-from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, freeze
+from sirengrid.operators.joins import DEFAULT_BROADCAST_ROWS, freeze, join_dimension
 
 
 def assign_zone(
@@ -74,9 +74,13 @@ def attach_event_code(
     column: str = "typ_desc",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Add ``event_code`` from a vocabulary (left join; unknown text gets null)."""
+    """Add ``event_code`` from a vocabulary (left join; unknown text gets null).
+
+    Broadcast under the row limit; above it a salted shuffle join, so a
+    description shared by a large share of calls is split over several tasks.
+    """
     vocab = freeze(vocabulary.select(column, "event_code"))
-    return calls.join(broadcast_if_small(vocab, max_broadcast_rows), column, "left")
+    return join_dimension(calls, vocab, [column], "left", max_broadcast_rows)
 
 
 def zone_labelled_calls(
