@@ -44,8 +44,14 @@ def call_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_call_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine: every raw call that is not kept, unchanged, with its reason."""
-    rejected = calls_with_reason(spark, data_dir).where(F.col("reason") != "kept")
+    """Quarantine: every raw call that is not kept, unchanged, with its reason.
+
+    A flat map (see ``label_calls``): the reason is computed once per row and
+    a kept row expands to nothing, so no pushed-down filter re-parses it.
+    """
+    graded = calls_with_reason(spark, data_dir)
+    row = F.struct(*[F.col(c).alias(c) for c in graded.columns])
+    rejected = graded.select(F.inline(F.when(F.col("reason") != "kept", F.array(row))))
     return write_table(rejected, table_path(spark, data_dir, "invalid_call_rows", output_dir))
 
 
