@@ -156,6 +156,31 @@ def zone_weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("zone")
 
 
+def crash_response_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough: calls and mean response on zone-days with at least one
+    crash against zone-days without, and the difference (with minus without).
+
+    Shows where nearby crashes slow responses most.  The borough is that of
+    the call's own point; one aggregation, at most one row per borough.
+    """
+    y = F.col("response_time_in_minutes")
+    crashed = F.col("accident_count") > 0
+    per_borough = (
+        chain.frame(spark, data_dir)
+        .withColumn("borough", borough_of("latitude", "longitude"))
+        .groupBy("borough")
+        .agg(
+            F.count(F.when(crashed, 1)).alias("calls_with_crash"),
+            F.count(F.when(~crashed, 1)).alias("calls_without_crash"),
+            F.avg(F.when(crashed, y)).alias("avg_response_with_crash"),
+            F.avg(F.when(~crashed, y)).alias("avg_response_without_crash"),
+        )
+    )
+    return per_borough.withColumn(
+        "lift", F.col("avg_response_with_crash") - F.col("avg_response_without_crash")
+    ).orderBy("borough")
+
+
 # Features whose correlation with the label is reported, in report order.
 CORRELATION_FEATURES = ("tavg", "prcp", "event_type_value", "zone", "day_of_year")
 
@@ -255,3 +280,21 @@ SELECT zone, count(*) FILTER (WHERE prcp > 0) AS wet_calls, count(*) FILTER (WHE
          - avg(response_time_in_minutes) FILTER (WHERE prcp = 0) AS wet_minus_dry
 FROM feature_frame WHERE prcp IS NOT NULL GROUP BY zone ORDER BY zone"""
 )
+CRASH_RESPONSE_LIFT_SQL = chain.with_chain(
+    """
+SELECT borough,
+       count(*) FILTER (WHERE accident_count > 0) AS calls_with_crash,
+       count(*) FILTER (WHERE accident_count = 0) AS calls_without_crash,
+       avg(response_time_in_minutes) FILTER (WHERE accident_count > 0) AS avg_response_with_crash,
+       avg(response_time_in_minutes) FILTER (WHERE accident_count = 0) AS avg_response_without_crash,
+       avg(response_time_in_minutes) FILTER (WHERE accident_count > 0)
+         - avg(response_time_in_minutes) FILTER (WHERE accident_count = 0) AS lift
+FROM (SELECT *, CASE
+        WHEN latitude BETWEEN 40.7850 AND 40.9153 AND longitude BETWEEN -73.9330 AND -73.7654 THEN 'Bronx'
+        WHEN latitude BETWEEN 40.5704 AND 40.7395 AND longitude BETWEEN -74.0421 AND -73.8330 THEN 'Brooklyn'
+        WHEN latitude BETWEEN 40.6804 AND 40.8820 AND longitude BETWEEN -74.0479 AND -73.9070 THEN 'Manhattan'
+        WHEN latitude BETWEEN 40.4895 AND 40.8012 AND longitude BETWEEN -73.9626 AND -73.7004 THEN 'Queens'
+        WHEN latitude BETWEEN 40.4774 AND 40.6512 AND longitude BETWEEN -74.2590 AND -74.0346 THEN 'Staten Island'
+        ELSE 'Unknown' END AS borough FROM feature_frame)
+GROUP BY borough ORDER BY borough"""
+)
