@@ -87,6 +87,21 @@ def with_reason(raw: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
     return with_parsed_fields(raw).withColumn("reason", call_outcome(grid)).select(*raw.columns, "reason")
 
 
+def with_outcome(raw: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
+    """Every raw call with ``reason`` and its whole-minute response (null when
+    the call is incomplete), each field parsed once."""
+    return with_parsed_fields(raw).withColumns(
+        {"reason": call_outcome(grid), "response_time_in_minutes": F.when(_complete(), _minutes())}
+    )
+
+
+def incident_hour(time: str = "incident_time") -> Column:
+    """Hour 0-23 of an ``HH:mm:ss`` incident time; null for anything else."""
+    c = F.col(time)
+    hour = F.substring(c, 1, 2).try_cast("int")
+    return F.when(c.rlike(r"^\d{2}:\d{2}:\d{2}$") & (hour <= 23), hour)
+
+
 def label_calls(raw: DataFrame) -> DataFrame:
     """Labelled calls: complete rows with a positive whole-minute response.
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sirengrid.functions.events import event_class
+from sirengrid.functions.grid import DEFAULT_GRID
 from sirengrid.functions.regions import borough_income, borough_of
+from sirengrid.operators.calls import with_outcome, incident_hour
 from sirengrid.operators.charts import heatmap_matrix
 from sirengrid.operators.metrics import correlations
 from sirengrid.operators.ranking import rank_with_tolerance
 from sirengrid.plans import chain
+from sirengrid.sources.tables import read_dispatch_calls
 
 # Percentile sketch accuracy: relative rank error of 1/10,000.
 QUANTILE_ACCURACY = 10_000
@@ -181,6 +185,31 @@ def crash_response_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("borough")
 
 
+def hourly_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and mean response per hour of the incident (0-23) and event class,
+    over the calls that reach the training table.
+
+    Staffing plans start from the hours whose responses are slowest.  The
+    incident time is not carried into the training table, so this reads the
+    export once, keeps the calls whose outcome is ``kept`` (exactly the
+    training-table calls) and aggregates; calls with an unreadable incident
+    time form a null hour.
+    """
+    raw = read_dispatch_calls(spark, data_dir)
+    graded = with_outcome(raw, DEFAULT_GRID)
+    kept = F.struct(
+        incident_hour().alias("hour"),
+        event_class("typ_desc").alias("event_type_value"),
+        F.col("response_time_in_minutes").alias("response_time_in_minutes"),
+    )
+    rows = graded.select(F.inline(F.when(F.col("reason") == "kept", F.array(kept))))
+    return (
+        rows.groupBy("hour", "event_type_value")
+        .agg(F.count(F.lit(1)).alias("calls"), F.avg("response_time_in_minutes").alias("avg_response"))
+        .orderBy("hour", "event_type_value")
+    )
+
+
 # Features whose correlation with the label is reported, in report order.
 CORRELATION_FEATURES = ("tavg", "prcp", "event_type_value", "zone", "day_of_year")
 
@@ -298,3 +327,13 @@ FROM (SELECT *, CASE
         ELSE 'Unknown' END AS borough FROM feature_frame)
 GROUP BY borough ORDER BY borough"""
 )
+HOURLY_RESPONSE_PROFILE_SQL = chain.with_chain(
+    f"""
+SELECT CASE WHEN regexp_full_match(incident_time, '\\d{{2}}:\\d{{2}}:\\d{{2}}')
+             AND TRY_CAST(substr(incident_time, 1, 2) AS INTEGER) <= 23
+            THEN TRY_CAST(substr(incident_time, 1, 2) AS INTEGER) END AS hour,
+       {chain.EVENT_CLASS_SQL} AS event_type_value,
+       count(*) AS calls,
+       avg(trunc((_arr - _disp) / 60)) AS avg_response
+FROM outcomes WHERE reason = 'kept' GROUP BY ALL ORDER BY 1, 2"""
+)

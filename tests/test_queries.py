@@ -34,6 +34,7 @@ CASES = [
     ("correlation_report", reports.correlation_report, reports.CORRELATION_REPORT_SQL),
     ("zone_weather_sensitivity", reports.zone_weather_sensitivity, reports.ZONE_WEATHER_SENSITIVITY_SQL),
     ("crash_response_lift", reports.crash_response_lift, reports.CRASH_RESPONSE_LIFT_SQL),
+    ("hourly_response_profile", reports.hourly_response_profile, reports.HOURLY_RESPONSE_PROFILE_SQL),
     ("zone_class_response", evaluation.zone_class_response, evaluation.ZONE_CLASS_RESPONSE_SQL),
     ("zone_scorecard", evaluation.zone_scorecard, evaluation.ZONE_SCORECARD_SQL),
     ("best_zones", evaluation.best_zones, evaluation.BEST_ZONES_SQL),
