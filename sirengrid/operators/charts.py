@@ -1,31 +1,16 @@
-"""Tables behind charts: binned counts and grid heatmap matrices.
+"""Tables behind charts: grid heatmap matrices.
 
 Charts are drawn from small aggregates, never from collected event rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID, DegreeGrid
 
 
-def bin_start(value: str, width: float):
-    """Lower edge of the ``width``-wide bin holding ``value``."""
-    return F.floor(F.col(value) / F.lit(width)) * F.lit(width)
-
-
-def binned_counts(df: DataFrame, value: str, width: float, keys: Sequence[str] = ()) -> DataFrame:
-    """Rows per bin of ``value`` (and per ``keys``); empty bins are absent."""
-    return (
-        df.groupBy(bin_start(value, width).cast("double").alias("bin_start"), *keys)
-        .agg(F.count(F.lit(1)).alias("calls"))
-    )
-
-
 def heatmap_matrix(
     per_zone: DataFrame,
     value: str,

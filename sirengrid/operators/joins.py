@@ -20,15 +20,6 @@ from pyspark.sql import functions as F
 # executor, well inside any executor's memory.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None
-) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Salt buckets for the shuffle fallback: a hot key is split this many ways,
 # and the (already large) dimension side is replicated this many times.
 DEFAULT_SALT_BUCKETS = 16
