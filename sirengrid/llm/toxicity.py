@@ -34,9 +34,9 @@ from sirengrid.llm.quality_model import sigmoid
 SAMPLE = 3_000
 SAMPLE_WORDS = 20_000
 TOXIC_FROM = 0.5
-WINDOW, STRIDE = 32, 16
+WINDOW, STRIDE = 32, 24
 HIDDEN = 8
-PASSES, STEPS_PER_PASS = 5, 40
+PASSES, STEPS_PER_PASS = 6, 60
 TOXIC_IN_BATCH = 96
 WORD_BUCKETS, TRIGRAM_BUCKETS = 1 << 18, 1 << 16
 _SLICE = 500_000
@@ -104,14 +104,13 @@ def _gate(x: np.ndarray) -> np.ndarray:
     return np.float32(0.5) * np.tanh(np.float32(0.5) * x) + np.float32(0.5)
 
 
-def run_side(inputs: np.ndarray, windows: np.ndarray, weights: dict, side: str, trace: list | None = None) -> np.ndarray:
+def run_side(windows: np.ndarray, weights: dict, side: str, trace: list | None = None) -> np.ndarray:
     """States (place, window, unit) of one gated network; ``trace`` gets what the way back needs."""
-    ready = inputs @ weights[f"{side}x"] + weights[f"{side}0"]
     hidden = np.zeros((len(windows), HIDDEN), np.float32)
     states = np.empty((WINDOW, len(windows), HIDDEN), np.float32)
     back, both = weights[f"{side}h"], 2 * HIDDEN
     for place in range(WINDOW) if side == "f" else range(WINDOW - 1, -1, -1):
-        now, old = ready[windows[:, place]], hidden @ back
+        now, old = windows[:, place] @ weights[f"{side}x"] + weights[f"{side}0"], hidden @ back
         gates = _gate(now[:, :both] + old[:, :both])
         keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
         new = np.tanh(now[:, both:] + reset * old[:, both:])
@@ -122,9 +121,9 @@ def run_side(inputs: np.ndarray, windows: np.ndarray, weights: dict, side: str,
     return states
 
 
-def score_windows(inputs: np.ndarray, windows: np.ndarray, weights: dict, traces: dict | None = None) -> np.ndarray:
-    """Log odds of each window, which lists the rows of its words in ``inputs``."""
-    sides = [run_side(inputs, windows, weights, s, None if traces is None else traces.setdefault(s, [])) for s in "fb"]
+def score_windows(windows: np.ndarray, weights: dict, traces: dict | None = None) -> np.ndarray:
+    """Log odds of each window; ``windows`` holds the inputs of their words (window, place, input)."""
+    sides = [run_side(windows, weights, s, None if traces is None else traces.setdefault(s, [])) for s in "fb"]
     states = np.concatenate(sides, axis=2)
     look = np.exp(np.clip(states @ weights["look"], -20, 20))
     look /= look.sum(axis=0)
@@ -134,10 +133,10 @@ def score_windows(inputs: np.ndarray, windows: np.ndarray, weights: dict, traces
     return seen @ weights["out"] + weights["out0"]
 
 
-def gradients(inputs: np.ndarray, windows: np.ndarray, toxic: np.ndarray, weights: dict) -> dict[str, np.ndarray]:
+def gradients(windows: np.ndarray, toxic: np.ndarray, weights: dict) -> dict[str, np.ndarray]:
     """Gradients of the mean log loss, by backpropagation through attention and time."""
     traces: dict = {}
-    slope = ((sigmoid(score_windows(inputs, windows, weights, traces)) - toxic) / len(toxic)).astype(np.float32)
+    slope = ((sigmoid(score_windows(windows, weights, traces)) - toxic) / len(toxic)).astype(np.float32)
     states, look, seen = traces["states"], traces["look"], traces["seen"]
     found = {"out": seen.T @ slope, "out0": slope.sum(keepdims=True)}
     to_seen = np.outer(slope, weights["out"])
@@ -155,7 +154,7 @@ def gradients(inputs: np.ndarray, windows: np.ndarray, toxic: np.ndarray, weight
             to_reset = to_new * old * reset * (1 - reset)
             to_ready = np.concatenate([to_keep, to_reset, to_new], axis=1)
             to_old = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-            sums["x"] += inputs[windows[:, place]].T @ to_ready
+            sums["x"] += windows[:, place].T @ to_ready
             sums["0"] += to_ready.sum(axis=0)
             sums["h"] += hidden.T @ to_old
             later = total * keep + to_old @ back.T
@@ -215,7 +214,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
             part = np.append(rng.choice(worst, TOXIC_IN_BATCH), rng.choice(clean, 256 - TOXIC_IN_BATCH) if len(clean) else [])
             part = part.astype(np.int64)
             step += 1
-            for name, slope in gradients(inputs, windows[part], toxic[row[part]], model.weights).items():
+            for name, slope in gradients(inputs[windows[part]], toxic[row[part]], model.weights).items():
                 mean, square = moments[name]
                 moments[name] = mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
                 change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-7)
@@ -242,7 +241,7 @@ def calibrate(odds: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def score_all(inputs: np.ndarray, windows: np.ndarray, weights: dict) -> np.ndarray:
     parts = range(0, len(windows), 2048)
-    return np.concatenate([score_windows(inputs, windows[a : a + 2048], weights) for a in parts])
+    return np.concatenate([score_windows(inputs[windows[a : a + 2048]], weights) for a in parts])
 
 
 def worst_of(scores: np.ndarray, row: np.ndarray, count: int) -> np.ndarray:
