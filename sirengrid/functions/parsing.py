@@ -52,8 +52,8 @@ def response_minutes(dispatched: Column | str, arrived: Column | str) -> Column:
     """Whole minutes from dispatch to arrival, truncated toward zero.
 
     59 s gives 0, 600 s gives 10 and -90 s gives -1.  Null when either
-    reading is missing or does not parse.
+    reading is missing or does not parse, or when the gap exceeds an INT.
     """
     gap = wall_clock_seconds(arrived) - wall_clock_seconds(dispatched)
     whole = F.floor(F.abs(gap) / F.lit(60))
-    return F.when(gap >= 0, whole).otherwise(-whole).cast("int")
+    return F.when(gap >= 0, whole).otherwise(-whole).try_cast("int")

@@ -64,9 +64,10 @@ def _complete() -> Column:
 
 
 def _minutes() -> Column:
+    """Whole minutes from dispatch to arrival as a BIGINT, which placeholder years such as 9999 still fit."""
     gap = F.col("_arrived") - F.col("_dispatched")
     whole = F.floor(F.abs(gap) / F.lit(60))
-    return F.when(gap >= 0, whole).otherwise(-whole).cast("int")
+    return F.when(gap >= 0, whole).otherwise(-whole)
 
 
 def call_outcome(
@@ -91,7 +92,7 @@ def with_outcome(raw: DataFrame, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
     """Every raw call with ``reason`` and its whole-minute response (null when
     the call is incomplete), each field parsed once."""
     return with_parsed_fields(raw).withColumns(
-        {"reason": call_outcome(grid), "response_time_in_minutes": F.when(_complete(), _minutes())}
+        {"reason": call_outcome(grid), "response_time_in_minutes": F.when(_complete(), _minutes()).try_cast("int")}
     )
 
 
@@ -122,7 +123,7 @@ def label_calls(raw: DataFrame) -> DataFrame:
         F.col("typ_desc").alias("typ_desc"),
         F.col("latitude").alias("latitude"),
         F.col("longitude").alias("longitude"),
-        _minutes().alias("response_time_in_minutes"),
+        _minutes().try_cast("int").alias("response_time_in_minutes"),
     )
     keep = _complete() & F.coalesce(_minutes() > 0, F.lit(False))
     # A null array (rejected row) expands to no rows.

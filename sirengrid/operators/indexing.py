@@ -44,20 +44,18 @@ def with_ordinal(df: DataFrame, order_by: Sequence[Column | str], name: str = "o
     )
 
 
-def balanced_folds(df: DataFrame, folds: int, name: str = "fold", exact_below: int = 5_000_000) -> DataFrame:
-    """Assign every row to one of ``folds`` parts of (nearly) equal size.
-
-    Rows are keyed by a hash of all their columns, so the split does not
-    follow the input's file order.  Below ``exact_below`` rows the parts are
-    exact (sizes differ by at most one): fold = global ordinal of the hash
-    mod ``folds``, which needs one sort.  Above it the fold is the hash mod
-    ``folds`` directly; with millions of rows each part is then within a
-    small fraction of a percent of its share, and no sort is needed.
+def balanced_folds(df: DataFrame, folds: int, name: str = "fold") -> DataFrame:
+    """Assign every row to one of ``folds`` parts whose sizes differ by at most one.
+
+    The fold is the row's ordinal in the order of a hash of all its columns,
+    mod ``folds``, so the split does not follow the input's file order, and
+    copies of a row spread over all folds.  The row's position breaks ties, so
+    a row repeated many times is sorted by several tasks.
     """
-    order = F.xxhash64(*[F.col(c) for c in df.columns])
-    if df.count() >= exact_below:
-        return df.withColumn(name, F.pmod(order, F.lit(folds)).cast("int"))
-    indexed = with_ordinal(df.withColumn("_order", order), ["_order"], "_ordinal")
+    keyed = df.withColumn("_order", F.xxhash64(*[F.col(c) for c in df.columns])).withColumn(
+        "_tie", F.monotonically_increasing_id()
+    )
+    indexed = with_ordinal(keyed, ["_order", "_tie"], "_ordinal")
     return indexed.withColumn(name, F.pmod(F.col("_ordinal"), F.lit(folds)).cast("int")).drop(
-        "_order", "_ordinal"
+        "_order", "_tie", "_ordinal"
     )

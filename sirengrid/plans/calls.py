@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID
 from sirengrid.operators.calls import CALL_REASONS, reason_counts, with_reason
+from sirengrid.operators.joins import freeze
 from sirengrid.operators.zoning import description_vocabulary, zone_labelled_calls
 from sirengrid.plans import chain
 from sirengrid.sources.sinks import write_partitioned, write_table
@@ -88,12 +89,19 @@ def _read_shards(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _current_shards(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    """The written shards, split anew if they don't hold exactly the labelled calls of today's export."""
+    shards = _read_shards(spark, table_path(spark, data_dir, "shard_calls", output_dir))
+    if shards is not None:
+        labelled = chain.labelled_calls(spark, data_dir)
+        if _fingerprint(shards.select(labelled.columns)) == _fingerprint(labelled):
+            return shards
+    return shard_calls(spark, data_dir, output_dir)
+
+
 def shard_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rows in each written shard, all four shards listed (0 when empty)."""
-    path = table_path(spark, data_dir, "shard_calls", output_dir)
-    shards = _read_shards(spark, path)
-    if shards is None:
-        shards = shard_calls(spark, data_dir, output_dir)
+    shards = _current_shards(spark, data_dir, output_dir)
     counted = shards.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
     every = spark.range(SHARDS).select(F.col("id").cast("int").alias("shard"))
     return (
@@ -103,46 +111,49 @@ def shard_row_counts(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def _checksum(df: DataFrame) -> list:
+    """Row count and order-independent checksum, as aggregates."""
+    hashes = F.xxhash64(*[F.col(c) for c in df.columns if c != "shard"])
+    return [F.count(F.lit(1)).alias("n"), F.sum(hashes.cast("decimal(38,0)")).alias("h")]
+
+
+def _fingerprint(df: DataFrame) -> str:
+    row = df.agg(*_checksum(df)).first()
+    return f"{row['n']}:{row['h']}"
+
+
 def _shard_fingerprints(shards: DataFrame) -> dict[int, str]:
-    """Row count and order-independent checksum of each shard (four rows)."""
-    columns = [c for c in shards.columns if c != "shard"]
-    sums = shards.groupBy("shard").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*[F.col(c) for c in columns]).cast("decimal(38,0)")).alias("h"),
-    )
-    return {r["shard"]: f"{r['n']}:{r['h']}" for r in sums.collect()}
+    """The fingerprint of each shard (four rows)."""
+    return {r["shard"]: f"{r['n']}:{r['h']}" for r in shards.groupBy("shard").agg(*_checksum(shards)).collect()}
 
 
 def zone_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Zone the written shards one at a time, resumably.
 
-    Event codes come from the vocabulary of all labelled calls, written once.
+    Event codes come from the vocabulary of all labelled calls; when it changes,
+    every shard is zoned anew.
     Each shard is zoned by its own job into its own folder (overwriting that
     folder only), and a finished shard is recorded in a small ledger table
     with a fingerprint of its input rows.  A rerun after a stop skips every
     shard whose input is unchanged since it was recorded.
     """
-    shard_root = table_path(spark, data_dir, "shard_calls", output_dir)
-    shards = _read_shards(spark, shard_root)
-    if shards is None:
-        shards = shard_calls(spark, data_dir, output_dir)
+    shards = _current_shards(spark, data_dir, output_dir)
     out_root = table_path(spark, data_dir, "zone_shards", output_dir)
     ledger_path = table_path(spark, data_dir, "zone_shards_done", output_dir)
-    vocab_path = table_path(spark, data_dir, "zone_shards_vocabulary", output_dir)
 
-    current = _shard_fingerprints(shards)
+    vocabulary = freeze(description_vocabulary(chain.labelled_calls(spark, data_dir)))
+    codes, rows = _fingerprint(vocabulary), _shard_fingerprints(shards)
+    current = {shard: f"{rows.get(shard)} {codes}" for shard in range(SHARDS)}
     ledger = _read_shards(spark, ledger_path)
-    recorded = set() if ledger is None else {(r.shard, r.fingerprint) for r in ledger.collect()}
-    pending = [s for s in range(SHARDS) if (s, current.get(s, "0:None")) not in recorded]
-    vocabulary = _read_shards(spark, vocab_path)
-    if vocabulary is None or len(pending) == SHARDS:
-        vocabulary = write_table(description_vocabulary(chain.labelled_calls(spark, data_dir)), vocab_path)
+    latest = {} if ledger is None else {r.shard: r.fingerprint for r in ledger.orderBy("finished").collect()}
+    pending = [shard for shard in range(SHARDS) if latest.get(shard) != current[shard]]
 
     for shard in pending:
         part = shards.where(F.col("shard") == shard).drop("shard")
         zoned = chain.ordered(zone_labelled_calls(part, vocabulary, DEFAULT_GRID), chain.ZONED_COLUMNS)
         zoned.write.mode("overwrite").parquet(f"{out_root}/shard={shard}")
-        done = spark.createDataFrame([(shard, current.get(shard, "0:None"))], "shard int, fingerprint string")
+        done = spark.createDataFrame([(shard, current[shard])], "shard int, fingerprint string")
+        done = done.withColumn("finished", F.current_timestamp())
         done.write.mode("append").parquet(ledger_path)
 
     return spark.read.option("basePath", out_root).parquet(out_root)

@@ -30,7 +30,7 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """
     spark = df.sparkSession
     df.write.mode("overwrite").partitionBy(column).parquet(path)
-    return spark.read.option("basePath", path).parquet(path)
+    return spark.read.schema(df.schema).option("basePath", path).parquet(path)
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -14,13 +14,16 @@ def export_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream over ``path`` (a folder or a glob) with a declared schema.
 
-    ``files_per_batch`` bounds each micro-batch, so a backlog is worked off in
-    arrival order rather than in one giant batch.
+    A micro-batch takes all files that have arrived, unless ``files_per_batch``
+    bounds it.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run(writer: DataStreamWriter, once: bool = True):

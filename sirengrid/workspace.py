@@ -45,11 +45,13 @@ def output_root(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Folder for the tables derived from ``data_dir``.
 
     Outputs of different inputs never mix: the folder name carries a short
-    digest of the input path.
+    digest of the input path.  Paths with a scheme (``hdfs://...``) count as they
+    are, others from the working directory.
     """
     if output_dir:
         return output_dir.rstrip("/")
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/{_APP_FOLDER}/{digest}"
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from sirengrid.functions.events import event_class
 from sirengrid.plans import calls, chain, crashes
+from sirengrid.sources.tables import read_dispatch_calls
 from sirengrid.streaming import calls as stream_calls
 from sirengrid.streaming import crashes as stream_crashes
 
@@ -86,6 +89,32 @@ def test_zone_shards_resume_without_duplicates(spark, tiny, scratch_dir):
     assert set(r.shard for r in second.select("shard").distinct().collect()) <= {0, 1, 2, 3}
 
 
+def test_shards_follow_a_grown_export(spark, tiny, scratch_dir):
+    """A call with a new description changes the codes of all shards; an arrival in 9999 is only too slow."""
+    data, out = f"{scratch_dir}/data", f"{scratch_dir}/out"
+    export = read_dispatch_calls(spark, tiny)
+    export.write.parquet(f"{data}/dispatch_calls.parquet")
+    calls.zone_shards(spark, data, out)
+    # Made-up additions to the export.
+    row = calls.prepare_calls(spark, tiny).select("cad_evnt_id").first()
+    new = export.where(F.col("cad_evnt_id") == row.cad_evnt_id).limit(1)
+    new.withColumns({"cad_evnt_id": F.lit(-1).cast("long"), "typ_desc": F.lit("AAA NEW KIND OF CALL")}).union(
+        new.withColumns({"cad_evnt_id": F.lit(-2).cast("long"), "arrivd_ts": F.lit("12/31/9999 11:59:59 PM")})
+    ).write.mode("append").parquet(f"{data}/dispatch_calls.parquet")
+    cols = list(chain.ZONED_COLUMNS)
+    assert _multiset(calls.zone_shards(spark, data, out), cols) == _multiset(calls.zone_calls(spark, data, out), cols)
+    counts = calls.shard_row_counts(spark, data, out).collect()
+    assert sum(r.rows for r in counts) == calls.prepare_calls(spark, data).count()
+    reasons = calls.invalid_call_rows(spark, data).where("cad_evnt_id = -2").collect()
+    assert [r.reason for r in reasons] == ["too_slow"]
+
+
+def test_empty_export_gives_empty_shards(spark, tiny, scratch_dir):
+    read_dispatch_calls(spark, tiny).limit(0).write.parquet(f"{scratch_dir}/dispatch_calls.parquet")
+    counts = calls.shard_row_counts(spark, scratch_dir, f"{scratch_dir}/out").collect()
+    assert [(r.shard, r.rows) for r in counts] == [(s, 0) for s in range(4)]
+
+
 def test_feature_frame_plan_has_no_python_or_cartesian(spark, tiny):
     plan = chain.frame(spark, tiny, with_event_code=True)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
