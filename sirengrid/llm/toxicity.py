@@ -38,6 +38,7 @@ WINDOW, STRIDE = 32, 24
 HIDDEN = 8
 PASSES, STEPS_PER_PASS = 6, 60
 TOXIC_IN_BATCH = 96
+READ_TEXTS = 200
 WORD_BUCKETS, TRIGRAM_BUCKETS = 1 << 18, 1 << 16
 _SLICE = 500_000
 
@@ -60,11 +61,14 @@ def read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return words, np.searchsorted(offsets, starts, side="right") - 1, trigrams, np.stack([starts, ends])
 
 
-def log_odds(buckets: np.ndarray, toxic: np.ndarray, size: int, shrink: float) -> np.ndarray:
-    """How much likelier each bucket is in toxic texts, as log odds; rare buckets stay near 0."""
-    counts = [np.bincount(buckets[toxic == c], minlength=size) for c in (0, 1)]
-    expected = counts[1].sum() / max(1, counts[0].sum())
-    return np.log((counts[1] + shrink * expected) / (counts[0] * expected + shrink * expected) + 1e-9).astype(np.float32)
+def log_odds(counts: np.ndarray, shrink: float) -> np.ndarray:
+    """How much likelier each bucket is in toxic texts, as log odds; rare buckets stay near 0.
+
+    ``counts`` has a row for clean texts and one for toxic ones.
+    """
+    clean, toxic = counts
+    expected = toxic.sum() / max(1, clean.sum())
+    return np.log((toxic + shrink * expected) / (clean * expected + shrink * expected) + 1e-9).astype(np.float32)
 
 
 @dataclass
@@ -182,24 +186,35 @@ def _with_empty_word(inputs: np.ndarray) -> np.ndarray:
 
 def fit_toxicity(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
     """Learn from labelled texts; each pass takes their worst windows."""
-    read = read_words(texts)
-    words, rows, trigrams, (starts, ends) = read
-    byte_row = np.repeat(rows, ends - starts)
-    lettered = np.flatnonzero(np.cumsum(np.bincount(starts, minlength=len(trigrams)) - np.bincount(ends, minlength=len(trigrams) + 1)[:-1]))
-
-    def learn(half: int | None) -> ToxicityModel:
-        """Log odds from every second text, or from all."""
-        word, byte = (rows % 2 != half, byte_row % 2 != half)
-        return ToxicityModel(
-            log_odds(words[word], toxic[rows[word]], WORD_BUCKETS, 5.0),
-            log_odds(trigrams[lettered[byte]], toxic[byte_row[byte]], TRIGRAM_BUCKETS, 50.0),
-            new_weights(),
-        )
+    # Texts are read some at a time, for arrays with a place for every byte are large.
+    parts = [slice(a, a + READ_TEXTS) for a in range(0, len(texts), READ_TEXTS)]
+    word_counts, trigram_counts = np.zeros((2, 2, WORD_BUCKETS)), np.zeros((2, 2, TRIGRAM_BUCKETS))
+    for part in parts:
+        words, rows, trigrams, (starts, ends) = read_words(texts[part])
+        length = ends - starts
+        letters = np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+        letter_rows = np.repeat(rows, length)
+        for half in (0, 1):
+            for label in (0, 1):
+                mine = (np.arange(len(toxic))[part] % 2 == half) & (toxic[part] == label)
+                word_counts[half, label] += np.bincount(words[mine[rows]], minlength=WORD_BUCKETS)
+                trigram_counts[half, label] += np.bincount(
+                    trigrams[letters[mine[letter_rows]]], minlength=TRIGRAM_BUCKETS
+                )
+
+    def learn(words: np.ndarray, trigrams: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(log_odds(words, 5.0), log_odds(trigrams, 50.0), new_weights())
 
     # The network sees each text by the log odds from the other half, as it will see new texts.
-    model = learn(None)
-    halves = [learn(half).inputs(read) for half in (0, 1)]
-    inputs = _with_empty_word(np.where((rows % 2 == 0)[:, None], *halves))
+    model = learn(word_counts.sum(axis=0), trigram_counts.sum(axis=0))
+    others = [learn(word_counts[half], trigram_counts[half]) for half in (1, 0)]
+    found, places = [], []
+    for part in parts:
+        read = read_words(texts[part])
+        own = read[1] + part.start
+        found.append(np.where((own % 2 == 0)[:, None], *(other.inputs(read) for other in others)))
+        places.append(own)
+    inputs, rows = _with_empty_word(np.concatenate(found)), np.concatenate(places)
     windows, row = windows_of(rows, len(toxic))
     scores = inputs[:, 0][windows].max(axis=1)
     moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in model.weights.items()}
