@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import numpy as np
@@ -40,7 +40,7 @@ SPLIT_PATTERN = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
-CACHED_PIECES = 300_000
+CACHED_PIECES = 100_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -61,7 +61,7 @@ def stand_ins() -> list[str]:
 
 
 class ByteBpe:
-    """One vocabulary: a tokenizer, and the bytes of each token."""
+    """One vocabulary: the bytes of each token, and a tokenizer, built when first used."""
 
     def __init__(self, rank_file: bytes):
         ranks = {}
@@ -73,6 +73,12 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.token_bytes[rank] = token
         self.lengths = np.array([len(t) for t in self.token_bytes], dtype=np.int64)
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.cache: dict[str, list[int]] = {}
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        ranks = {token: rank for rank, token in enumerate(self.token_bytes) if token}
         signs = dict(enumerate(stand_ins()))
         shown = {token: token.decode("latin-1").translate(signs) for token in ranks}
         merges = []
@@ -81,12 +87,11 @@ class ByteBpe:
             halves = [(token[:k], token[k:]) for k in range(1, len(token))]
             known = [(ranks[a], ranks[b], a, b) for a, b in halves if a in ranks and b in ranks]
             merges += [(shown[a], shown[b]) for _, _, a, b in sorted(known)]
-        self.tokenizer = Tokenizer(
+        tokenizer = Tokenizer(
             models.BPE({shown[t]: r for t, r in ranks.items()}, merges, ignore_merges=True)
         )
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.split = regex.compile(SPLIT_PATTERN).findall
-        self.cache: dict[str, list[int]] = {}
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
