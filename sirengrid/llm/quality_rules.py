@@ -138,19 +138,18 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     )
     n, repeated = F.col("_words.n_words"), F.col("_words.n_repeat_words")
     failed = (n < LEAST_WORDS) | (repeated > MOST_REPEATED * n)
-    return counted.select(
-        *docs.columns,
-        F.struct(
-            n.alias("n_words"),
-            F.col("_words.word_chars"),
-            F.col("_symbols").alias("n_symbols"),
-            F.col("_lines").alias("n_dup_lines"),
-            repeated.alias("n_repeat_words"),
-            failed.alias("base_failed"),
-            (~failed & (F.col("_words.log_ratio") >= least_ratio)).alias("kept"),
-            F.col("_words.log_ratio"),
-        ).alias("quality"),
+    quality = F.struct(
+        n.alias("n_words"),
+        F.col("_words.word_chars"),
+        F.col("_symbols").alias("n_symbols"),
+        F.col("_lines").alias("n_dup_lines"),
+        repeated.alias("n_repeat_words"),
+        failed.alias("base_failed"),
+        (~failed & (F.col("_words.log_ratio") >= least_ratio)).alias("kept"),
+        F.col("_words.log_ratio"),
     )
+    # A filter on the verdict can't move below ``inline``, where it would count every text anew for each field it reads.
+    return counted.select(*docs.columns, F.inline(F.array(F.struct(quality.alias("quality")))))
 
 
 def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
