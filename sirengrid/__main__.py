@@ -15,11 +15,11 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from sirengrid.plans import calls, crashes, evaluation, frame, geodesy, modeling, reports, weather
+from sirengrid.plans import calls, crashes, evaluation, frame, geodesy, modeling, reports, stations, weather
 from sirengrid.streaming import calls as stream_calls
 from sirengrid.streaming import crashes as stream_crashes
 
-_MODULES = (calls, crashes, weather, frame, reports, evaluation, modeling, geodesy, stream_calls, stream_crashes)
+_MODULES = (calls, crashes, weather, frame, reports, evaluation, modeling, geodesy, stations, stream_calls, stream_crashes)
 
 
 def jobs() -> dict:

@@ -11,14 +11,17 @@ so the big call scan is never repeated to size them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sirengrid.functions.events import event_class
 from sirengrid.functions.grid import DEFAULT_GRID, DegreeGrid
+from sirengrid.functions.parsing import us_date
 from sirengrid.operators.calls import label_calls
 from sirengrid.operators.crashes import count_by_day_zone, counted_crashes
-from sirengrid.operators.frame import build_feature_frame, scored_rows
+from sirengrid.operators.frame import build_feature_frame, join_crash_counts, scored_rows
 from sirengrid.operators.joins import freeze
 from sirengrid.operators.weather import daily_weather, join_weather
-from sirengrid.operators.zoning import description_vocabulary, zone_labelled_calls
+from sirengrid.operators.zoning import assign_zone, description_vocabulary, zone_labelled_calls
 from sirengrid.sources.tables import (
     read_crash_reports,
     read_dispatch_calls,
@@ -93,6 +96,17 @@ def scored_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_rows(frame(spark, data_dir))
 
 
+def pending_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls inside the grid without an arrival yet, with every feature of the response-time model."""
+    raw = read_dispatch_calls(spark, data_dir).where(
+        (F.col("arrivd_ts").isNull() | (F.col("arrivd_ts") == "")) & F.col("typ_desc").isNotNull()
+    )
+    placed = assign_zone(raw.withColumn("date", us_date("incident_date")).where("date IS NOT NULL"))
+    calls = placed.select("cad_evnt_id", "date", "typ_desc", "zone", F.dayofyear("date").alias("day_of_year"))
+    enriched = join_weather(calls, weather_by_day(spark, data_dir))
+    return join_crash_counts(enriched, crash_counts(spark, data_dir)).withColumn("event_type_value", event_class("typ_desc"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the same chain, over views named after
 # the input tables.  Tests run it next to the Spark jobs and compare results.

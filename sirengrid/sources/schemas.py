@@ -75,6 +75,25 @@ WEATHER_DAILY_SCHEMA = _schema(
     ("tmin", DoubleType()),
 )
 
+# Units sent to calls, one row per run.
+UNIT_DISPATCHES_SCHEMA = _schema(
+    ("run_id", LongType()),
+    ("cad_evnt_id", LongType()),
+    ("unit_id", StringType()),
+    ("station_id", LongType()),
+    ("disp_ts", StringType()),
+    ("arrivd_ts", StringType()),
+    ("clear_ts", StringType()),
+)
+
+# Stations and their positions.
+STATIONS_SCHEMA = _schema(
+    ("station_id", LongType()),
+    ("name", StringType()),
+    ("latitude", DoubleType()),
+    ("longitude", DoubleType()),
+)
+
 # Named centres of square study areas.
 GRID_CENTRES_SCHEMA = _schema(
     ("centre_id", LongType()),

@@ -15,6 +15,8 @@ from sirengrid.sources.schemas import (
     CRASH_REPORTS_SCHEMA,
     DISPATCH_CALLS_SCHEMA,
     GRID_CENTRES_SCHEMA,
+    STATIONS_SCHEMA,
+    UNIT_DISPATCHES_SCHEMA,
     WEATHER_DAILY_SCHEMA,
 )
 
@@ -44,6 +46,14 @@ def read_grid_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "grid_centres", GRID_CENTRES_SCHEMA)
 
 
+def read_unit_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "unit_dispatches", UNIT_DISPATCHES_SCHEMA)
+
+
+def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stations", STATIONS_SCHEMA)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a headered CSV file or folder (local, HDFS or object store).
 

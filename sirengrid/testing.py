@@ -12,7 +12,7 @@ import math
 
 from pyspark.sql import DataFrame
 
-TABLES = ("dispatch_calls", "crash_reports", "weather_daily", "grid_centres")
+TABLES = ("dispatch_calls", "crash_reports", "weather_daily", "grid_centres", "unit_dispatches", "stations")
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

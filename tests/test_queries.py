@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from sirengrid.plans import calls, crashes, evaluation, frame, reports, weather
+from sirengrid.plans import calls, crashes, evaluation, frame, reports, stations, weather
 from sirengrid.testing import compare
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     ("predicted_vs_actual", evaluation.predicted_vs_actual, evaluation.PREDICTED_VS_ACTUAL_SQL),
     ("residual_histogram", evaluation.residual_histogram, evaluation.RESIDUAL_HISTOGRAM_SQL),
     ("evaluation_report", evaluation.evaluation_report, evaluation.EVALUATION_REPORT_SQL),
+    ("station_response_ranking", stations.station_response_ranking, stations.STATION_RESPONSE_RANKING_SQL),
+    ("station_peak_load", stations.station_peak_load, stations.STATION_PEAK_LOAD_SQL),
 ]
 
 
