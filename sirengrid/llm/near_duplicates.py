@@ -9,9 +9,11 @@ full texts reaches the threshold.  Linked documents form a class.
 
 Equal texts share a class from the start, and only one of them is compared, so
 groups of copies cost nothing more.  Within a band's group, all members are
-compared with one leader, the member that shares the most bands with others.
-Members that stay apart meet another leader in the next round, and rounds go on
-until one finds no new link.  So the work grows with the group, not its square.
+compared with one leader, at first the member that shares the most bands with
+others.  Members that stay apart meet another leader in the next round, a member
+of a class drawn at random from those left in the group, so that a few documents
+beside a large class get their turn.  Rounds go on until ``BARREN_ROUNDS`` in a row
+find no new link.  So the work grows with the group, not its square.
 
 Document frequencies are counted over all documents, in a table of
 ``FREQUENCY_BUCKETS`` hashed shingles.  Rarity makes up a third of a weight at
@@ -40,6 +42,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 8, 2
 FREQUENCY_BUCKETS = 1 << 18
 RARITY_SHARE = 1 / 3
+BARREN_ROUNDS = 2
 _SLICE = 1_000_000
 
 
@@ -201,10 +204,11 @@ def near_duplicate_classes(
     classes = freeze(centrality.select("id", F.col("id").alias("class")))
     candidates = freeze(join_dimension(texts.select("id", "text"), classes.select("id"), ["id"], "inner"))
 
-    tried = None
-    while True:
+    turn = barren = 0
+    while barren < BARREN_ROUNDS:
         grouped = shared.join(classes, "id")
-        order = F.struct("central", F.xxhash64("id", "band")) if tried is None else F.struct(F.xxhash64("id", "key"), "id")
+        drawn = [F.xxhash64(c, "key", F.lit(turn)) for c in ("class", "id")]
+        order = F.struct(*drawn, "id") if turn else F.struct("central", F.xxhash64("id", "band"))
         leaders = grouped.groupBy("band", "key").agg(
             F.max_by(F.struct("id", "class"), order).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")
         )
@@ -216,9 +220,11 @@ def near_duplicate_classes(
         )
         with_texts = pairs.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
         links = freeze(similar_pairs(with_texts, rarity, similarity))
+        turn += 1
         if links.isEmpty():
-            break
-        classes, tried = spread_classes(classes, links), True
+            barren += 1
+        else:
+            classes, barren = spread_classes(classes, links), 0
 
     by_copy = firsts.select("copy", F.col("id").alias("copy_id"))
     named = by_copy.join(classes.withColumnRenamed("id", "copy_id"), "copy_id", "left")

@@ -124,6 +124,34 @@ def test_near_duplicates_find_copies_and_spare_others(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: min(i, 20) for i in range(23)}
 
 
+def test_near_duplicates_agree_with_all_pairs(spark):
+    rng = random.Random(8)
+    texts = []
+    for family in range(6):  # small families beside a large one, all around the same passage
+        passage = prose(900, 150).split()
+        own = prose(100 + family, 130).split()
+        for _ in range(40 if family == 0 else 3):
+            words = passage + own
+            for _ in range(rng.randint(0, 6)):
+                words[rng.randrange(len(words))] = rng.choice(WORDS)
+            texts.append(" ".join(words))
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    sets = [shingles(t) for t in texts]
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    alike = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
+    found = near_duplicates.near_duplicate_classes(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    # Rare shingles weigh more, so pairs close to the limit may fall on either side of it.
+    assert all(classes[a] == classes[b] for (a, b), s in alike.items() if s >= 0.88)
+    for a, own in classes.items():
+        partners = [s for pair, s in alike.items() if a in pair and classes[pair[0]] == classes[pair[1]] == own]
+        assert not partners or max(partners) >= 0.74
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = ["a b c a b c\nx\nx\n \n #1 $ a b", prose(1), "one " * 90, "p q"]
     none = spark.createDataFrame([], "doc_id long")
