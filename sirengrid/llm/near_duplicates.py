@@ -10,10 +10,11 @@ full texts reaches the threshold.  Linked documents form a class.
 Equal texts share a class from the start, and only one of them is compared, so
 groups of copies cost nothing more.  Within a band's group, all members are
 compared with one leader, at first the member that shares the most bands with
-others.  Members that stay apart meet another leader in the next round, a member
-of a class drawn at random from those left in the group, so that a few documents
-beside a large class get their turn.  Rounds go on until ``BARREN_ROUNDS`` in a row
-find no new link.  So the work grows with the group, not its square.
+others.  It then leaves the group, and members that stay apart meet up to
+``LATER_LEADERS`` others in each further round, drawn from different classes, so
+that a few documents beside a large class get their turn.  Groups end when they
+are one class or have no one left to lead, and all end after ``BARREN_ROUNDS``
+rounds in a row without a new link.  So the work grows with a group, not its square.
 
 Document frequencies are counted over all documents, in a table of
 ``FREQUENCY_BUCKETS`` hashed shingles.  Rarity makes up a third of a weight at
@@ -42,7 +43,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 8, 2
 FREQUENCY_BUCKETS = 1 << 18
 RARITY_SHARE = 1 / 3
-BARREN_ROUNDS = 2
+LATER_LEADERS = 4
+BARREN_ROUNDS = 1
 _SLICE = 1_000_000
 
 
@@ -141,7 +143,8 @@ def band_keys(texts: DataFrame, rarity: np.ndarray, bands: int, band_rows: int)
 
 
 def similar_pairs(pairs: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
-    """Keep the pairs (``a``, ``b``) whose texts (``text_a``, ``text_b``) are similar enough."""
+    """Keep the pairs whose texts (``text_a``, ``text_b``) are similar enough, without the texts."""
+    names = pairs.drop("text_a", "text_b").columns
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(slices(batches, "text_a", _SLICE), "text_b", _SLICE):
@@ -155,30 +158,29 @@ def similar_pairs(pairs: DataFrame, rarity: np.ndarray, similarity: float) -> Da
             common = np.bincount(rows[shared], np.minimum(weights[shared], weights[shared + 1]), batch.num_rows)
             total = np.bincount(rows, weights, batch.num_rows)
             alike = common >= similarity * (total - common) - 1e-9
-            yield batch.select(["a", "b"]).filter(pa.array(alike))
+            yield batch.select(names).filter(pa.array(alike))
 
-    schema = pairs.select("a", "b").schema
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, schema)
+    return pairs.mapInArrow(compare, pairs.select(names).schema)
 
 
-def spread_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give linked documents the smallest class among them, until nothing changes.
+def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Join linked classes, each under its smallest name.
 
-    ``classes`` has (``id``, ``class``), ``links`` has (``a``, ``b``).
+    ``classes`` has (``id``, ``class``), ``links`` has pairs of classes (``a``, ``b``).
+    Every member of a class moves with it, also those that no link names.
     """
     both = freeze(links.select("a", "b").union(links.select("b", "a")).distinct())
+    names = both.select("a", F.col("a").alias("name")).distinct()
     while True:
-        least = (
-            both.join(classes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("class").alias("near"))
-        )
+        least = both.join(names.toDF("b", "near"), "b").groupBy("a").agg(F.min("near").alias("near"))
         moved = freeze(
-            classes.join(least, "id", "left").select(
-                "id", F.least("class", "near").alias("class"), (F.col("near") < F.col("class")).alias("moved")
-            )
+            names.join(least, "a").select("a", F.least("name", "near").alias("name"), (F.col("near") < F.col("name")).alias("moved"))
         )
-        classes = moved.select("id", "class")
+        names = moved.select("a", "name")
         if moved.where("moved").isEmpty():
-            return classes
+            break
+    merged = join_dimension(classes, names.withColumnRenamed("a", "class"), ["class"])
+    return freeze(merged.select("id", F.coalesce("name", "class").alias("class")))
 
 
 def near_duplicate_classes(
@@ -206,25 +208,39 @@ def near_duplicate_classes(
 
     turn = barren = 0
     while barren < BARREN_ROUNDS:
+        leaders = 1 if turn == 0 else LATER_LEADERS
+        draw, tie = (F.xxhash64(c, "key", F.lit(turn)) for c in ("class", "id"))
+        order = F.struct(draw, tie, "id") if turn else F.struct("central", F.xxhash64("id", "band"))
+        chosen = [
+            F.max_by(F.struct("id", "class"), F.when(F.pmod(draw, F.lit(leaders)) == k, order)) for k in range(leaders)
+        ]
         grouped = shared.join(classes, "id")
-        drawn = [F.xxhash64(c, "key", F.lit(turn)) for c in ("class", "id")]
-        order = F.struct(*drawn, "id") if turn else F.struct("central", F.xxhash64("id", "band"))
-        leaders = grouped.groupBy("band", "key").agg(
-            F.max_by(F.struct("id", "class"), order).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high")
+        led = grouped.groupBy("band", "key").agg(
+            F.array_compact(F.array(*chosen)).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high")
         )
+        met = freeze(grouped.join(led.where("low < high").drop("low", "high"), ["band", "key"]))
+        if met.isEmpty():
+            break
         pairs = (
-            grouped.join(leaders.where("low < high"), ["band", "key"])
+            met.select("id", "class", F.explode("leaders").alias("leader"))
             .where(F.col("class") != F.col("leader.class"))
-            .select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+            .select(
+                F.least("id", "leader.id").alias("id"),
+                F.greatest("id", "leader.id").alias("other"),
+                F.least("class", "leader.class").alias("a"),
+                F.greatest("class", "leader.class").alias("b"),
+            )
             .distinct()
         )
-        with_texts = pairs.join(candidates.toDF("a", "text_a"), "a").join(candidates.toDF("b", "text_b"), "b")
-        links = freeze(similar_pairs(with_texts, rarity, similarity))
+        with_texts = pairs.join(candidates.toDF("id", "text_a"), "id").join(candidates.toDF("other", "text_b"), "other")
+        links = freeze(similar_pairs(with_texts, rarity, similarity).select("a", "b").distinct())
+        # A leader has met the whole group, so the rest goes on without it.
+        shared = met.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "band", "key", "central")
         turn += 1
         if links.isEmpty():
             barren += 1
         else:
-            classes, barren = spread_classes(classes, links), 0
+            classes, barren = merge_classes(classes, links), 0
 
     by_copy = firsts.select("copy", F.col("id").alias("copy_id"))
     named = by_copy.join(classes.withColumnRenamed("id", "copy_id"), "copy_id", "left")
