@@ -13,8 +13,14 @@ compared with one leader, at first the member that shares the most bands with
 others.  It then leaves the group, and members that stay apart meet up to
 ``LATER_LEADERS`` others in each further round, drawn from different classes, so
 that a few documents beside a large class get their turn.  Groups end when they
-are one class or have no one left to lead, and all end after ``BARREN_ROUNDS``
-rounds in a row without a new link.  So the work grows with a group, not its square.
+are one class or have no one left to lead.  These ``LEADER_ROUNDS`` rounds merge large
+classes with work that grows with a group, not its square.
+
+Groups that are still mixed then are searched in full.  Two texts that are similar
+enough share at least one of their rarest shingles, those that make up just over
+``1 - similarity`` of a text's weight.  So each group is split by these, and all pairs
+of different classes that remain are compared, in blocks of ``BLOCK`` documents.
+A passage that many texts quote is not rare, so it brings no pairs together.
 
 Document frequencies are counted over all documents, in a table of
 ``FREQUENCY_BUCKETS`` hashed shingles.  Rarity makes up a third of a weight at
@@ -44,7 +50,8 @@ BANDS, BAND_ROWS = 8, 2
 FREQUENCY_BUCKETS = 1 << 18
 RARITY_SHARE = 1 / 3
 LATER_LEADERS = 4
-BARREN_ROUNDS = 1
+LEADER_ROUNDS = 2
+BLOCK = 256
 _SLICE = 1_000_000
 
 
@@ -163,6 +170,59 @@ def similar_pairs(pairs: DataFrame, rarity: np.ndarray, similarity: float) -> Da
     return pairs.mapInArrow(compare, pairs.select(names).schema)
 
 
+def rare_shingles(members: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """A row for each of the rarest shingles of ``text``, up to just over ``1 - similarity`` of its weight.
+
+    Texts without one in common share less than ``similarity`` of the weight of one of them.
+    """
+    names = members.drop("text").columns
+    rank = -shingle_rarity(members)
+
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", _SLICE):
+            hashes, rows, counts = _text_shingles(batch.column("text"))
+            order = np.lexsort((hashes, rank[_bucket(hashes)], rows))
+            weights = _weights(hashes, counts, rarity).astype(np.float64)[order]
+            hashes, rows = hashes[order], rows[order]
+            total = np.bincount(rows, weights, batch.num_rows)
+            before = np.cumsum(weights) - weights - (np.cumsum(total) - total)[rows]
+            rare = np.flatnonzero(before <= (1 - similarity + 1e-6) * total[rows])
+            kept = batch.select(names).take(pa.array(rows[rare]))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(hashes[rare].view(np.int64))], [*names, "shingle"])
+
+    schema = members.select(*names, F.lit(0).cast("long").alias("shingle")).schema
+    return members.mapInArrow(choose, schema)
+
+
+def rare_pairs(members: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """All pairs of different classes that share a group and a rare shingle.
+
+    ``members`` has (``id``, ``class``, ``groups``, ``text``).  A shingle of many documents
+    is dealt out as pairs of blocks, so no task gets all of its pairs.
+    """
+    found = freeze(rare_shingles(members, rarity, similarity))
+    holders = found.groupBy("shingle").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.min("class").alias("low"), F.max("class").alias("high")
+    )
+    mixed = freeze(holders.where("low < high").select("shingle", "blocks"))
+    dealt = (
+        join_dimension(found, mixed, ["shingle"], "inner")
+        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("id", "class", "groups", "own", "shingle", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j"))
+    )
+    others = dealt.toDF("other", "other_class", "other_groups", "other_own", "shingle", "i", "j")
+    # Members of one block meet only where it is paired with itself.
+    return (
+        dealt.join(others, ["shingle", "i", "j"])
+        .where((F.col("id") < F.col("other")) & (F.col("class") != F.col("other_class")))
+        .where((F.col("own") != F.col("other_own")) | (F.col("i") == F.col("j")))
+        .where(F.arrays_overlap("groups", "other_groups"))
+        .select("id", "other", F.least("class", "other_class").alias("a"), F.greatest("class", "other_class").alias("b"))
+        .distinct()
+    )
+
+
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Join linked classes, each under its smallest name.
 
@@ -183,6 +243,15 @@ def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
     return freeze(merged.select("id", F.coalesce("name", "class").alias("class")))
 
 
+def mixed_members(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``id``, ``class``, ``groups``, ``text``) of the documents whose groups hold several classes."""
+    grouped = shared.join(classes, "id")
+    mixed = grouped.groupBy("band", "key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    rest = grouped.join(mixed.select("band", "key"), ["band", "key"])
+    members = rest.groupBy("id", "class").agg(F.collect_list(F.xxhash64("band", "key")).alias("groups"))
+    return freeze(members.join(texts, "id"))
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -206,8 +275,11 @@ def near_duplicate_classes(
     classes = freeze(centrality.select("id", F.col("id").alias("class")))
     candidates = freeze(join_dimension(texts.select("id", "text"), classes.select("id"), ["id"], "inner"))
 
-    turn = barren = 0
-    while barren < BARREN_ROUNDS:
+    def linked(pairs: DataFrame) -> DataFrame:
+        with_texts = pairs.join(candidates.toDF("id", "text_a"), "id").join(candidates.toDF("other", "text_b"), "other")
+        return freeze(similar_pairs(with_texts, rarity, similarity).select("a", "b").distinct())
+
+    for turn in range(LEADER_ROUNDS):
         leaders = 1 if turn == 0 else LATER_LEADERS
         draw, tie = (F.xxhash64(c, "key", F.lit(turn)) for c in ("class", "id"))
         order = F.struct(draw, tie, "id") if turn else F.struct("central", F.xxhash64("id", "band"))
@@ -232,15 +304,12 @@ def near_duplicate_classes(
             )
             .distinct()
         )
-        with_texts = pairs.join(candidates.toDF("id", "text_a"), "id").join(candidates.toDF("other", "text_b"), "other")
-        links = freeze(similar_pairs(with_texts, rarity, similarity).select("a", "b").distinct())
+        links = linked(pairs)
         # A leader has met the whole group, so the rest goes on without it.
         shared = met.where(~F.array_contains("leaders.id", F.col("id"))).select("id", "band", "key", "central")
-        turn += 1
-        if links.isEmpty():
-            barren += 1
-        else:
-            classes, barren = merge_classes(classes, links), 0
+        classes = merge_classes(classes, links)
+    else:
+        classes = merge_classes(classes, linked(rare_pairs(mixed_members(shared, classes, candidates), rarity, similarity)))
 
     by_copy = firsts.select("copy", F.col("id").alias("copy_id"))
     named = by_copy.join(classes.withColumnRenamed("id", "copy_id"), "copy_id", "left")

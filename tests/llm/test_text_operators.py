@@ -152,6 +152,18 @@ def test_near_duplicates_agree_with_all_pairs(spark):
         assert not partners or max(partners) >= 0.74
 
 
+def test_near_duplicates_meet_behind_a_common_passage(spark):
+    passage = prose(901, 240)
+    texts = [f"{passage} {prose(2000 + i, 50)}" for i in range(300)]
+    for i in range(0, 300, 25):  # a few pairs of near copies among many texts that quote the passage
+        words = texts[i].split()
+        words[245] = words[255] = words[265] = words[275] = "changed"
+        texts.append(" ".join(words))
+    found = near_duplicates.near_duplicate_classes(frame(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    classes = {r.doc_id: r.class_id for r in found.collect()}
+    assert classes == {i: i if i < 300 else 25 * (i - 300) for i in range(312)}
+
+
 def test_quality_counts_equal_brute_force(spark):
     texts = ["a b c a b c\nx\nx\n \n #1 $ a b", prose(1), "one " * 90, "p q"]
     none = spark.createDataFrame([], "doc_id long")
