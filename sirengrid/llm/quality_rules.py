@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.llm.batches import read_table
+from sirengrid.operators.joins import freeze, join_dimension
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -28,7 +29,6 @@ MOST_REPEATED = 0.5
 BUCKETS = 1 << 14
 PRIOR_COUNT = 20.0  # n-grams per bucket, on average, that trusted counts start from
 LEAST_RATIO = -0.05
-TRUSTED_DOCUMENTS = 20_000
 
 
 def words_of(text: Column) -> Column:
@@ -83,9 +83,9 @@ def ngram_buckets(hashes: Column, buckets: int) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row with ``ratios``: each bucket's log of its share among trusted documents over its share in the corpus.
 
-    ``trusted`` holds at most ``TRUSTED_DOCUMENTS`` ids, so it is broadcast.
+    ``trusted`` may hold any number of ids, each once.
     """
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.withColumn("good", F.lit(1))), "doc_id", "left")
+    marked = join_dimension(docs.select("doc_id", "text"), freeze(trusted.withColumn("good", F.lit(1))), ["doc_id"])
     hashes = F.transform(words_of(F.col("text")), lambda w: F.xxhash64(w))
     grams = _with(hashes, lambda h: ngram_buckets(h, buckets))
     found = marked.select(F.col("good"), F.explode(grams).alias("bucket"))
@@ -152,9 +152,9 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
     return counted.select(*docs.columns, F.inline(F.array(F.struct(quality.alias("quality")))))
 
 
-def trusted_documents(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """The ids of at most ``limit`` documents labelled as good, chosen by a hash of the id."""
-    return labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The ids of all documents labelled as good."""
+    return labels.where("quality = 1").select("doc_id").distinct()
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,11 @@ def test_quality_counts_equal_brute_force(spark):
         assert row.quality.kept == (row.doc_id == 1)
 
 
+def test_all_good_documents_are_trusted(spark):
+    labels = spark.range(30_000).select(F.col("id").alias("doc_id"), (F.col("id") % 6 > 0).cast("int").alias("quality"))
+    assert quality_rules.trusted_documents(labels.union(labels)).count() == 25_000
+
+
 def test_models_tell_held_out_texts_apart(spark):
     docs, labels = [], []
     for i in range(400):
