@@ -107,14 +107,21 @@ class PhraseTrie:
 
     def spill(self, left: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Take out whole subtrees, the largest first, until ``left`` runs remain; return their runs and counts."""
-        sizes = sorted(((self._size_of(node), word) for word, node in self.root.items()), reverse=True)
+        sizes = [(self._size_of(node), word) for word, node in self.root.items()]
+        if left:
+            sizes.sort(reverse=True)
         words, rests, counts = [], [], []
         for size, word in sizes:
             if self.size <= left:
                 break
-            for rest, n in self._entries(self.root.pop(word)):
-                rests.append(rest)
-                counts.append(n)
+            node = self.root.pop(word)
+            if isinstance(node, Counter):
+                rests += node
+                counts += node.values()
+            else:
+                for rest, n in self._entries(node):
+                    rests.append(rest)
+                    counts.append(n)
             words.append((word, size))
             self.size -= size
         if not words:
@@ -219,9 +226,11 @@ def count_phrases(texts: DataFrame, lengths: range, pairs: np.ndarray | None = N
         yield from spilled(0)
 
     runs = texts.mapInArrow(count, "lang string, phrase string, n long")
-    # The runs of a prefix meet in one task.  It has all words of the shortest phrases,
-    # so a frequent first word is spread over many tasks.
-    prefix = F.substring_index("phrase", " ", max(2, lengths[0])).alias("prefix")
+    # The runs of a prefix meet in one task.  It has all words of the shortest phrases, or two at
+    # least, so a frequent first word is spread over many tasks.
+    if longest <= 2:
+        return runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    prefix = F.substring_index("phrase", " ", lengths[0]).alias("prefix")
     merged = runs.select("lang", prefix, "phrase", "n").repartition("lang", "prefix")
     return merged.groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
 
