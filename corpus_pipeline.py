@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.llm import byte_bpe, near_duplicates, private_data, quality_rules, source_mixing
-from sirengrid.llm.batches import read_table
+from sirengrid.llm.batches import read_table, spare_name
 from sirengrid.operators.joins import freeze, join_dimension
 from sirengrid.workspace import checkpoint_root
 
@@ -24,11 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality_rules.judge_documents(docs, trusted).where("quality.kept").select(docs.columns)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Store ``docs`` with a number for each row, as ids may be null or repeated; also return the number's column."""
+    row = spare_name(docs, "_row")
+    return freeze(docs.withColumn(row, F.monotonically_increasing_id())), row
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    kept = freeze(classes.where("doc_id = class_id").select("doc_id").distinct())
-    return join_dimension(docs, kept, ["doc_id"], "inner").select(docs.columns)
+    """Keep the first document of each class of near duplicates."""
+    rows, row = numbered(docs)
+    classes = near_duplicates.near_duplicate_classes(rows, row)
+    kept = freeze(classes.where(F.col(row) == F.col("class_id")).select(row))
+    return join_dimension(rows, kept, [row], "inner").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,9 +45,12 @@ def mask_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources have their target shares."""
-    copies = freeze(source_mixing.mix_sources(docs).where("copies > 0").select("doc_id", "copies"))
-    repeated = join_dimension(docs, copies, ["doc_id"], "inner")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    rows, row = numbered(docs)
+    sizes = rows.select(F.col(row).alias("doc_id"), "source", "text")
+    count = spare_name(rows, "copies")
+    copies = freeze(source_mixing.mix_sources(sizes).where("copies > 0").select(F.col("doc_id").alias(row), F.col("copies").alias(count)))
+    repeated = join_dimension(rows, copies, [row], "inner")
+    return repeated.withColumn(count, F.explode(F.sequence(F.lit(1), F.col(count).cast("int")))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

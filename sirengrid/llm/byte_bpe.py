@@ -2,8 +2,8 @@
 
 The vocabulary comes as a rank file (one base64 token and its rank per line).
 The split pattern cuts a text into pieces (mostly words) that never share a
-token.  The ``tokenizers`` library encodes the distinct new pieces of an Arrow
-batch; pieces seen before come from a bounded cache.  The library's
+token.  The ``tokenizers`` library encodes pieces that are new, a limited number at a
+time; pieces seen before come from a bounded cache.  The library's
 byte-level model works on printable stand-ins for the 256 byte values, so this
 module also maps token bytes to character offsets and, for decoding, the
 stand-ins back to bytes.  A character that is split over several tokens counts
@@ -40,7 +40,9 @@ SPLIT_PATTERN = (
     rf"| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 )
 
-CACHED_PIECES = 100_000
+CACHED_PIECES = 60_000
+# Pieces looked up at a time, and new ones encoded at a time: the library's results are much larger than the ids.
+LOOKED_UP, ENCODED = 20_000, 1_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -93,16 +95,26 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         return tokenizer
 
+    def _ids(self, pieces: list[str]) -> Iterator[int]:
+        """The ids of up to ``LOOKED_UP`` pieces.  They all fit into the cache."""
+        new = set(pieces).difference(self.cache)
+        if len(self.cache) + len(new) > CACHED_PIECES:
+            self.cache.clear()
+            new = set(pieces)
+        new = list(new)
+        for start in range(0, len(new), ENCODED):
+            part = new[start : start + ENCODED]
+            self.cache.update(zip(part, [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]))
+        return chain.from_iterable(map(self.cache.__getitem__, pieces))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The token ids of each text."""
-        pieces = [self.split(text) for text in texts]
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        new = list(set(chain.from_iterable(pieces)).difference(self.cache))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.cache.update(zip(new, [e.ids for e in found]))
-        ids = self.cache.__getitem__
-        return [np.array(list(chain.from_iterable(map(ids, own))), dtype=np.int32) for own in pieces]
+        found = []
+        for text in texts:
+            pieces = self.split(text)
+            runs = [np.array(list(self._ids(pieces[k : k + LOOKED_UP])), np.int32) for k in range(0, len(pieces), LOOKED_UP)]
+            found.append(runs[0] if len(runs) == 1 else np.concatenate([np.empty(0, np.int32), *runs]))
+        return found
 
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First character and end (exclusive) of each token in ``text``."""

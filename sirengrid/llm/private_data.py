@@ -4,8 +4,8 @@ Emails, IP addresses, card and phone numbers have fixed forms and are always
 found.  Other identifiers have none, but stand in telling places, such as after
 ``token =``.  Such places are learnt from the corpus by bootstrapping:
 
-* candidates are code-like strings (with many digits, or long and mixed), and
-  each has a lexical pattern, the two tokens before it;
+* candidates are code-like strings (with six digits or more, or long hexadecimal
+  keys), and each has a lexical pattern, the two tokens before it;
 * candidates of a known form are seeds, with score 1;
 * a pattern's score is the mean score of the distinct strings that follow it,
   shrunk for patterns with few; a string's score is that of its best pattern;
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirengrid.llm.batches import read_table, slices, texts_of
+from sirengrid.llm.batches import read_table, slices, spare_name, texts_of
 from sirengrid.operators.joins import freeze, join_dimension
 
 KINDS = ("email", "ip", "card", "phone", "identifier")
@@ -38,7 +38,8 @@ LEAST_SCORE = 0.7
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+$")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match starts at the first digit of a run, so a long run is read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -73,7 +74,7 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
     spans = [("email", a, b) for a, b in emails(text)]
     if _DIGIT.search(text):
         for found in _IP.finditer(text):
-            if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split(".")):
+            if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in found[0].split("."))):
                 spans.append(("ip", *found.span()))
         for found in _CARD.finditer(text):
             digits = found[0].replace(" ", "").replace("-", "")
@@ -191,9 +192,14 @@ def listed(spans: Column) -> Column:
 
 
 def mask_private_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span in ``text`` replaced by its kind in angle brackets, and ``n_chars`` to match."""
-    spans = find_private_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_spans"))
-    marked = join_dimension(docs, freeze(spans), ["doc_id"])
+    """``docs`` with every span in ``text`` replaced by its kind in angle brackets, and ``n_chars`` to match.
+
+    Equal texts have equal spans, so these are looked up by the text: ids may be null or repeated.
+    """
+    key, own = (spare_name(docs, name) for name in ("_digest", "_spans"))
+    keyed = docs.withColumn(key, F.md5(F.col("text").cast("binary")))
+    spans = find_private_data(keyed, key).where(F.size("spans") > 0).groupBy(key).agg(F.first("spans").alias(own))
+    marked = join_dimension(keyed, freeze(spans), [key])
     names = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -208,11 +214,11 @@ def mask_private_data(docs: DataFrame) -> DataFrame:
     def finish(done: Column) -> Column:
         return F.concat(F.array_join(done["parts"], ""), F.substr(F.col("text"), done["at"] + 1))
 
-    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, replace, finish))
+    masked = F.when(F.col(own).isNull(), F.col("text")).otherwise(F.aggregate(own, start, replace, finish))
     replaced = marked.withColumn("text", masked)
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        replaced = replaced.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(length))
+        replaced = replaced.withColumn("n_chars", F.when(F.col(own).isNull(), F.col("n_chars")).otherwise(length))
     return replaced.select(docs.columns)
 
 

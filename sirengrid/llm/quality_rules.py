@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirengrid.llm.batches import read_table
+from sirengrid.llm.batches import read_table, spare_name
 from sirengrid.operators.joins import freeze, join_dimension
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -107,7 +107,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> D
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, least_ratio: float = LEAST_RATIO) -> DataFrame:
-    """All columns of ``docs``, a struct ``quality`` of counts, score and verdicts."""
+    """All columns of ``docs``, and a struct ``quality`` of counts, score and verdicts, which replaces a column of that name."""
+    docs = docs.drop("quality")
+    inner = {name: spare_name(docs, name) for name in ("_ratios", "_words", "_symbols", "_lines")}
     ratios = log_ratios(docs, trusted, buckets).scalar()
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -116,7 +118,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
 
     def ratio(hashes: Column) -> Column:
         grams = ngram_buckets(hashes, buckets)
-        total = F.aggregate(grams, F.lit(0.0), lambda sum_, b: sum_ + F.get(F.col("_ratios"), b))
+        total = F.aggregate(grams, F.lit(0.0), lambda sum_, b: sum_ + F.get(F.col(inner["_ratios"]), b))
         return F.when(F.size(hashes) > 0, total / (2 * F.size(hashes) - 1)).otherwise(F.lit(0.0))
 
     def counts(words: Column) -> Column:
@@ -131,22 +133,23 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
         )
 
     counted = (
-        docs.withColumn("_ratios", ratios)
-        .withColumn("_words", _with(words_of(text), counts))
-        .withColumn("_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
-        .withColumn("_lines", _with(lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
+        docs.withColumn(inner["_ratios"], ratios)
+        .withColumn(inner["_words"], _with(words_of(text), counts))
+        .withColumn(inner["_symbols"], F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
+        .withColumn(inner["_lines"], _with(lines(text), lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
     )
-    n, repeated = F.col("_words.n_words"), F.col("_words.n_repeat_words")
+    words = F.col(inner["_words"])
+    n, repeated = words["n_words"], words["n_repeat_words"]
     failed = (n < LEAST_WORDS) | (repeated > MOST_REPEATED * n)
     quality = F.struct(
         n.alias("n_words"),
-        F.col("_words.word_chars"),
-        F.col("_symbols").alias("n_symbols"),
-        F.col("_lines").alias("n_dup_lines"),
+        words["word_chars"].alias("word_chars"),
+        F.col(inner["_symbols"]).alias("n_symbols"),
+        F.col(inner["_lines"]).alias("n_dup_lines"),
         repeated.alias("n_repeat_words"),
         failed.alias("base_failed"),
-        (~failed & (F.col("_words.log_ratio") >= least_ratio)).alias("kept"),
-        F.col("_words.log_ratio"),
+        (~failed & (words["log_ratio"] >= least_ratio)).alias("kept"),
+        words["log_ratio"].alias("log_ratio"),
     )
     # A filter on the verdict can't move below ``inline``, where it would count every text anew for each field it reads.
     return counted.select(*docs.columns, F.inline(F.array(F.struct(quality.alias("quality")))))

@@ -75,8 +75,16 @@ def communication_matrix(block_rows: Sequence[int], shards: int, seed: int) -> n
 
 
 def shuffle_into_shards(rows: DataFrame, key_columns: Sequence[str], shards: int = SHARDS, seed: int = 17) -> DataFrame:
-    """Add ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, without gaps)."""
-    spark, columns = rows.sparkSession, rows.columns
+    """Add ``shard`` (from 0) and ``slot``, the row's place in its shard (from 0, without gaps).
+
+    They replace columns of these names.
+    """
+    rows = rows.drop("shard", "slot")
+    spark, names = rows.sparkSession, rows.columns
+    # Numbered names can't clash with those used below.
+    columns = [f"c{number}" for number in range(len(names))]
+    key_columns = [columns[names.index(key)] for key in key_columns]
+    rows = rows.toDF(*columns)
     keys = [F.xxhash64(*key_columns, F.lit(f"{seed} {use}")) for use in ("block", "order", "slot")]
     keyed = freeze(rows.select("*", *(k.alias(n) for k, n in zip(keys, ("_block", "_order", "_key")))))
     blocks = LEAST_BLOCKS + keyed.count() // BLOCK_ROWS
@@ -105,7 +113,7 @@ def shuffle_into_shards(rows: DataFrame, key_columns: Sequence[str], shards: int
     within = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key", *key_columns)) - 1
     return join_dimension(dealt.withColumn("_within", within), offsets, ["shard", "_cell"]).select(
         *columns, "shard", (F.col("_offset") + F.col("_within")).cast("long").alias("slot")
-    )
+    ).toDF(*names, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -226,3 +226,43 @@ def test_private_data_learns_contexts(spark):
     texts = {r.doc_id: r.text for r in masked.collect()}
     assert texts[0].endswith("badge no <identifier> and mail <email>")
     assert texts[40] == "badge no <identifier> now, call <phone>"
+
+
+def test_long_runs_of_digits_are_read_once():
+    text = "7" * 1_000_000
+    assert private_data.fixed_forms(f"{text} 10.0.0.1 {'0' * 5000}.1.1.1") == [
+        ("ip", 1_000_001, 1_000_009), ("ip", 1_000_010, 1_005_016)
+    ]
+
+
+def test_private_data_equals_plain_patterns():
+    # Made-up strings of the characters that addresses and numbers are written with.
+    rng = random.Random(2)
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+    for _ in range(5000):
+        text = "".join(rng.choice("12.5@a- +(b") for _ in range(40))
+        want = [("email", *m.span()) for m in email.finditer(text)]
+        want += [("ip", *m.span()) for m in ip.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        want += [("phone", *m.span()) for m in phone.finditer(text) if 10 <= sum(map(str.isdigit, m[0])) <= 15]
+        assert [s for s in private_data.fixed_forms(text) if s[0] != "card"] == sorted(want, key=lambda s: (s[1], private_data.KINDS.index(s[0])))
+
+
+def test_clashing_columns_do_no_harm(spark):
+    docs = frame(spark, [(1, prose(1), "x", "a"), (2, None, None, None)])
+    for name in ("quality", "_words", "shard", "slot", "_order", "_key", "_spans", "_digest"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    judged = quality_rules.judge_documents(docs, spark.createDataFrame([], "doc_id long"))
+    assert {r.doc_id: (r.quality.n_words, r._words) for r in judged.collect()} == {1: (120, "clash"), 2: (0, "clash")}
+    assert sorted(r.slot for r in sharding.shuffle_into_shards(docs, ["doc_id"], 1).collect()) == [0, 1]
+    assert {r._spans for r in private_data.mask_private_data(docs).collect()} == {"clash"}
+
+
+def test_cache_of_pieces_keeps_its_limit(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_PIECES", 50)
+    monkeypatch.setattr(byte_bpe, "LOOKED_UP", 40)
+    bpe = byte_bpe.ByteBpe(byte_bpe.default_rank_file())
+    texts = [prose(k, 300) for k in range(5)]
+    for text, ids in zip(texts, bpe.encode(texts)):
+        assert bpe.decode(ids).decode() == text and len(bpe.cache) <= 50
