@@ -75,27 +75,30 @@ def _induce_buckets(symbols: np.ndarray, smaller: np.ndarray, first: np.ndarray)
 
 
 def _induce_singly(symbols: np.ndarray, smaller: np.ndarray, first: np.ndarray) -> np.ndarray:
-    ends = np.cumsum(np.bincount(symbols))
-    text, is_smaller = symbols.tolist(), smaller.tolist()
-    array = [-1] * len(text)
-    tails = ends.tolist()
-    for place in first[::-1].tolist():
-        symbol = text[place]
-        tails[symbol] -= 1
-        array[tails[symbol]] = place
+    size, ends = len(symbols), np.cumsum(np.bincount(symbols))
+    # The symbol before each place if a suffix of the wanted type starts there, else -1; ``size`` marks a gap.
+    larger_before, smaller_before = np.full((2, size + 1), -1)
+    larger_before[1:size] = np.where(smaller[:-1], -1, symbols[:-1])
+    smaller_before[1:size] = np.where(smaller[:-1], symbols[:-1], -1)
+    array = np.full(size, size)
+    order = np.argsort(symbols[first], kind="stable")
+    own = symbols[first][order]
+    from_end = np.searchsorted(own, own, side="right") - np.arange(len(own))
+    array[ends[own] - from_end] = first[order]
+    array, before = array.tolist(), larger_before.tolist()
     heads = [0, *ends[:-1].tolist()]
     for place in array:  # grows as it is read
-        if place > 0 and not is_smaller[place - 1]:
-            symbol = text[place - 1]
+        symbol = before[place]
+        if symbol >= 0:
             array[heads[symbol]] = place - 1
             heads[symbol] += 1
-    tails = ends.tolist()
-    for k in range(len(text) - 1, -1, -1):
+    before, tails = smaller_before.tolist(), (ends - 1).tolist()
+    for k in range(size - 1, -1, -1):
         place = array[k]
-        if place > 0 and is_smaller[place - 1]:
-            symbol = text[place - 1]
-            tails[symbol] -= 1
+        symbol = before[place]
+        if symbol >= 0:
             array[tails[symbol]] = place - 1
+            tails[symbol] -= 1
     return np.array(array, dtype=np.int64)
 
 
