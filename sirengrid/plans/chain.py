@@ -19,7 +19,6 @@ from sirengrid.functions.parsing import us_date
 from sirengrid.operators.calls import label_calls
 from sirengrid.operators.crashes import count_by_day_zone, counted_crashes
 from sirengrid.operators.frame import build_feature_frame, join_crash_counts, scored_rows
-from sirengrid.operators.joins import freeze
 from sirengrid.operators.weather import daily_weather, join_weather
 from sirengrid.operators.zoning import assign_zone, description_vocabulary, zone_labelled_calls
 from sirengrid.sources.tables import (
@@ -63,13 +62,13 @@ def call_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def zoned_calls(
     spark: SparkSession, data_dir: str, with_event_code: bool = True, grid: DegreeGrid = DEFAULT_GRID
 ) -> DataFrame:
-    labelled = labelled_calls(spark, data_dir)
-    if not with_event_code:
-        return zone_labelled_calls(labelled, None, grid)
-    # The vocabulary and the zoning both read the labelled calls: store the
-    # narrow labelled table once so the export's text is parsed a single time.
-    stored = freeze(labelled)
-    return zone_labelled_calls(stored, description_vocabulary(stored), grid)
+    return zone_raw_calls(read_dispatch_calls(spark, data_dir), with_event_code, grid)
+
+
+def zone_raw_calls(raw_calls: DataFrame, with_event_code: bool = True, grid: DegreeGrid = DEFAULT_GRID) -> DataFrame:
+    """Label and zone raw calls.  Event codes take a scan of their own; only the small vocabulary is stored."""
+    labelled = label_calls(raw_calls)
+    return zone_labelled_calls(labelled, description_vocabulary(labelled) if with_event_code else None, grid)
 
 
 def weather_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,16 @@ def enriched_calls(spark: SparkSession, data_dir: str, with_event_code: bool = T
 def frame(spark: SparkSession, data_dir: str, with_event_code: bool = False) -> DataFrame:
     """The training table.  ``event_code`` needs a global vocabulary pass,
     so it is only built when asked for."""
-    built = build_feature_frame(enriched_calls(spark, data_dir, with_event_code), crash_counts(spark, data_dir))
+    readers = (read_dispatch_calls, read_crash_reports, read_weather_daily)
+    return build_frame(*(read(spark, data_dir) for read in readers), with_event_code)
+
+
+def build_frame(
+    raw_calls: DataFrame, raw_crashes: DataFrame, raw_weather: DataFrame, with_event_code: bool = False
+) -> DataFrame:
+    """The training table from raw exports, whatever they were read from."""
+    enriched = join_weather(zone_raw_calls(raw_calls, with_event_code), daily_weather(raw_weather))
+    built = build_feature_frame(enriched, count_by_day_zone(counted_crashes(raw_crashes, DEFAULT_GRID)))
     return ordered(built, FRAME_COLUMNS)
 
 

@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
+from sirengrid.sources.tables import CSV_OPTIONS, read_csv
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the stored table."""
     spark = df.sparkSession
     if fmt == "csv":
-        df.write.mode("overwrite").option("header", True).csv(path)
-        return spark.read.option("header", True).schema(df.schema).csv(path)
+        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        return read_csv(spark, path, df.schema)
     df.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)
 

@@ -54,13 +54,28 @@ def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations", STATIONS_SCHEMA)
 
 
+# Fields are quoted where needed, and a quote inside is doubled; a backslash is an ordinary character.
+# Null and empty text are both an empty field.  Outer spaces and line breaks within a field stay.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "encoding": "UTF-8",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Scan a headered CSV file or folder (local, HDFS or object store).
 
     With a schema the columns are typed at the scan; without one every
-    column is read as text, as the raw exports are delivered.
+    column is read as text, as the raw exports are delivered.  An empty field is null.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, mode="PERMISSIVE")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

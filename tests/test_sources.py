@@ -33,3 +33,14 @@ def test_partitioned_write_keeps_every_row(spark, scratch_dir):
     assert sorted(map(tuple, stored.select("id", "part").collect())) == sorted(map(tuple, df.collect()))
     files = spark.read.parquet(f"{scratch_dir}/parts/part=1")
     assert files.columns == ["id"]
+
+
+def test_csv_keeps_every_character(spark, scratch_dir):
+    # Made-up texts with all that CSV readers tend to stumble over.
+    texts = ['say "hi"', '"', '""', "a,b", "back\\slash\\", '\\"', " outer ", "\t", "line\nbreak", "\r\n", "\r", "#x", "é一👩‍🚀", "null", "NULL", "''", " "]
+    rows = [(i, t, 0.1 + i / 3, None) for i, t in enumerate(texts)]
+    rows += [(100, None, float("nan"), "x"), (101, "end", -0.0, ""), (None, None, None, None), (102, None, 5e-324, "\\")]
+    df = spark.createDataFrame(rows, "id long, text string, number double, last string").repartition(3)
+    stored = write_table(df, f"{scratch_dir}/texts", fmt="csv")
+    want = [tuple(None if v == "" else v for v in row) for row in rows]
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(map(repr, want))
