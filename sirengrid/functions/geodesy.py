@@ -137,3 +137,14 @@ def kilometre_offset_lon(anchor_lat: Column, steps: Column) -> Column:
 
 
 SQRT2 = math.sqrt(2.0)
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """Kilometres between two points in degrees on a sphere of the Earth's mean radius."""
+    lat, lon, other_lat, other_lon = map(F.radians, (lat, lon, other_lat, other_lon))
+    across = F.pow(F.sin((other_lat - lat) / 2), 2)
+    along = F.cos(lat) * F.cos(other_lat) * F.pow(F.sin((other_lon - lon) / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), across + along)))

@@ -9,10 +9,11 @@ from sirengrid.functions.grid import DEFAULT_GRID
 from sirengrid.operators.calls import reason_counts
 from sirengrid.operators.charts import heatmap_matrix
 from sirengrid.operators.crashes import CRASH_REASONS, crash_outcome
+from sirengrid.operators.matching import accident_calls, match_nearest_call, timed_crashes
 from sirengrid.operators.ranking import top_k
 from sirengrid.plans import chain
 from sirengrid.sources.sinks import write_table
-from sirengrid.sources.tables import read_crash_reports
+from sirengrid.sources.tables import read_crash_reports, read_dispatch_calls
 from sirengrid.workspace import table_path
 
 HOTSPOTS = 10
@@ -47,6 +48,15 @@ def crash_heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap_matrix(per_zone, "value", fill=0, value_type="long")
 
 
+def crash_call_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each counted crash with the vehicle-accident call of its day and zone that came in closest to it."""
+    crashes = timed_crashes(read_crash_reports(spark, data_dir))
+    calls = accident_calls(read_dispatch_calls(spark, data_dir))
+    return match_nearest_call(crashes, calls).select(
+        "collision_id", "date", "zone", "number_of_persons_injured", "cad_evnt_id", "gap_seconds", "response_time_in_minutes"
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above; see ``chain.with_chain``.
 DAILY_CRASH_COUNTS_SQL = chain.with_chain("SELECT date, zone, accident_count FROM daily_crash_counts")
 CRASH_DROP_COUNTS_SQL = chain.with_chain(
@@ -81,3 +91,23 @@ CRASH_HEATMAP_MATRIX_SQL = chain.with_chain(
         "(SELECT zone, sum(accident_count) AS total FROM daily_crash_counts GROUP BY zone)", "total", "0"
     ) + ")"
 )
+
+_TIME_SQL = "CASE WHEN regexp_full_match({c}, '.{{10}} .{{8}} [AP]M') THEN epoch(try_strptime({c}, '%m/%d/%Y %I:%M:%S %p')) END"
+CRASH_CALL_MATCHES_SQL = chain.with_chain(
+    f"""
+, accidents AS (
+  SELECT cad_evnt_id, {chain.ZONE_SQL} AS zone, added AS at, CAST(to_timestamp(added) AT TIME ZONE 'UTC' AS DATE) AS date,
+         CASE WHEN trunc((_arr - _disp) / 60) > 0 THEN CAST(trunc((_arr - _disp) / 60) AS INTEGER) END AS minutes
+  FROM (SELECT DISTINCT ON (cad_evnt_id) *, {_TIME_SQL.format(c="add_ts")} AS added FROM parsed_calls)
+  WHERE {chain.EVENT_CLASS_SQL} = 1 AND {chain.INSIDE_GRID_SQL} AND added IS NOT NULL),
+crashes AS (
+  SELECT collision_id, _date AS date, {chain.ZONE_SQL} AS zone, number_of_persons_injured,
+         CASE WHEN regexp_full_match(crash_time, '([01]?[0-9]|2[0-3]):[0-5][0-9]')
+              THEN epoch(_date) + 3600 * CAST(split_part(crash_time, ':', 1) AS INTEGER)
+                   + 60 * CAST(split_part(crash_time, ':', 2) AS INTEGER) END AS at
+  FROM (SELECT DISTINCT ON (collision_id) * FROM crash_outcomes WHERE reason = 'kept'))
+SELECT collision_id, c.date, c.zone, number_of_persons_injured, a.cad_evnt_id,
+       CAST(a.at - c.at AS BIGINT) AS gap_seconds, a.minutes AS response_time_in_minutes
+FROM crashes c LEFT JOIN accidents a ON a.date = c.date AND a.zone = c.zone AND c.at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY abs(a.at - c.at), a.at, a.cad_evnt_id) = 1"""
+)

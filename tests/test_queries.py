@@ -47,6 +47,9 @@ CASES = [
     ("residual_histogram", evaluation.residual_histogram, evaluation.RESIDUAL_HISTOGRAM_SQL),
     ("evaluation_report", evaluation.evaluation_report, evaluation.EVALUATION_REPORT_SQL),
     ("station_response_ranking", stations.station_response_ranking, stations.STATION_RESPONSE_RANKING_SQL),
+    ("crash_call_matches", crashes.crash_call_matches, crashes.CRASH_CALL_MATCHES_SQL),
+    ("station_coverage", stations.station_coverage, stations.STATION_COVERAGE_SQL),
+    ("diverted_runs", stations.diverted_runs, stations.DIVERTED_RUNS_SQL),
     ("station_peak_load", stations.station_peak_load, stations.STATION_PEAK_LOAD_SQL),
 ]
 
