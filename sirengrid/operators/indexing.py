@@ -59,3 +59,22 @@ def balanced_folds(df: DataFrame, folds: int, name: str = "fold") -> DataFrame:
     return indexed.withColumn(name, F.pmod(F.col("_ordinal"), F.lit(folds)).cast("int")).drop(
         "_order", "_tie", "_ordinal"
     )
+
+
+def with_shuffled(df: DataFrame, columns: Sequence[str], seed: int = 41, prefix: str = "shuffled_") -> DataFrame:
+    """Add a copy of each of ``columns`` whose values are dealt out anew among the rows, each used exactly as often.
+
+    The rows are put in a random order once.  Each column then takes its value from a row a
+    fixed way ahead in that order, another way for each column, so one shuffle moves all values.
+    """
+    row = F.monotonically_increasing_id()
+    mixed = with_ordinal(df.withColumn("_tie", row).withColumn("_order", F.xxhash64("_tie", F.lit(seed))), ["_order", "_tie"], "_place")
+    mixed = mixed.drop("_order", "_tie")
+    rows = mixed.count()
+    steps = [max(1, rows * (k + 1) // (len(columns) + 1)) for k in range(len(columns))]
+    moved = [
+        F.struct(F.pmod(F.col("_place") + step, F.lit(max(rows, 1))).alias("_place"), *(F.col(c) if c == own else F.lit(None).cast(df.schema[c].dataType).alias(c) for c in columns))
+        for own, step in zip(columns, steps)
+    ]
+    values = mixed.select(F.inline(F.array(*moved))).groupBy("_place").agg(*(F.max(c).alias(prefix + c) for c in columns))
+    return mixed.join(values, "_place").drop("_place")
