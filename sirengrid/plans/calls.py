@@ -68,8 +68,8 @@ def zone_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def shard_of(key: str = "cad_evnt_id", shards: int = SHARDS):
-    """Shard number from a hash of the row key: stable across runs and layouts."""
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(shards)).cast("int")
+    """Shard number from a hash of the row's key and place, so copies of one call spread over all shards."""
+    return F.pmod(F.xxhash64(F.col(key), F.monotonically_increasing_id()), F.lit(shards)).cast("int")
 
 
 def shard_calls(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs.
 
 Each job reads an export folder as a file stream (new files are picked up as
-they arrive, one file per micro-batch, in arrival order), writes through an
+they arrive; a micro-batch takes all that are new), writes through an
 exactly-once sink, and keeps its progress in a checkpoint folder beside its
 output.  Stopping and restarting a job resumes from the last committed batch
 without losing or repeating rows.  Nothing is dropped for lateness: a call

@@ -14,38 +14,46 @@ from sirengrid.streaming.runner import export_glob, read_stream, run
 from sirengrid.workspace import table_path
 
 
-def upsert_changes(changes_path: str):
-    """A ``foreachBatch`` function that upserts a batch of changed counts.
+EMPTY_COUNTS = "date date, zone int, accident_count long"
 
-    Each micro-batch carries the new running count of every (date, zone) it
-    touched.  The batch is stored under its own ``batch_id`` partition,
-    overwriting only that partition, so a batch replayed after a failure
-    replaces its first attempt instead of adding to it.
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # nothing written yet
+        return None
+
+
+def stored_counts(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest whole snapshot of the keyed table, or the newest of a batch earlier than ``before``."""
+    marks = [_read(spark, f"{table}/whole/{slot}") for slot in (0, 1)]
+    batches = [row["batch_id"] for mark in marks if mark is not None for row in mark.collect()]
+    earlier = [batch for batch in batches if before is None or batch < before]
+    if not earlier:
+        return spark.createDataFrame([], EMPTY_COUNTS)
+    return spark.read.schema(EMPTY_COUNTS).parquet(f"{table}/{max(earlier) % 2}")
+
+
+def upsert_counts(table: str):
+    """A ``foreachBatch`` function that upserts changed counts into a table with one row per date and zone.
+
+    Two snapshots take turns: a batch merges its counts with the snapshot of the batch before and replaces the older
+    one.  A snapshot counts as soon as its batch is noted beside it, so a batch that stops half-way
+    leaves the last one in force, and a replayed batch gives the same table.  The table has at most one row
+    per day and grid cell, so writing it anew costs little.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(changes_path)
-        )
+        spark, slot = batch.sparkSession, batch_id % 2
+        changed = batch.select("date", "zone", F.col("accident_count").cast("long")).persist()
+        kept = stored_counts(spark, table, before=batch_id).join(changed, ["date", "zone"], "left_anti")
+        kept.union(changed).write.mode("overwrite").parquet(f"{table}/{slot}")
+        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{table}/whole/{slot}")
+        changed.unpersist()
 
     return write
 
 
-def current_counts(spark: SparkSession, changes_path: str) -> DataFrame:
-    """The keyed table: for every (date, zone) the count of its latest upsert."""
-    try:
-        changes = spark.read.parquet(changes_path)
-    except AnalysisException:  # nothing upserted yet
-        return spark.createDataFrame([], "date date, zone int, accident_count long")
-    return changes.groupBy("date", "zone").agg(
-        F.max_by("accident_count", "batch_id").cast("long").alias("accident_count")
-    )
-
-
 def stream_daily_crash_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, once: bool = True
 ) -> DataFrame:
@@ -60,11 +68,11 @@ def stream_daily_crash_counts(
     counts = count_by_day_zone(counted_crashes(raw, DEFAULT_GRID))
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(upsert_changes(f"{out}/changes"))
+        .foreachBatch(upsert_counts(f"{out}/counts"))
         .option("checkpointLocation", f"{out}/checkpoint")
     )
     run(writer, once)
-    return current_counts(spark, f"{out}/changes")
+    return stored_counts(spark, f"{out}/counts")
 
 
 # Reference SQL (DuckDB) for the final table: the batch daily counts.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -55,18 +56,53 @@ def test_streams_match_reference_sql(spark, odd, scratch_dir):
         assert ok, message
 
 
-def test_upsert_keeps_latest_count(spark, scratch_dir):
-    path = f"{scratch_dir}/changes"
-    write = stream_crashes.upsert_changes(path)
-    import datetime as dt
-
-    d = dt.date(2020, 1, 1)
-    write(spark.createDataFrame([(d, 1, 2), (d, 2, 1)], "date date, zone int, accident_count long"), 0)
-    write(spark.createDataFrame([(d, 1, 5)], "date date, zone int, accident_count long"), 1)
-    # a replayed batch replaces its first attempt
-    write(spark.createDataFrame([(d, 1, 6)], "date date, zone int, accident_count long"), 1)
-    got = {(r.zone): r.accident_count for r in stream_crashes.current_counts(spark, path).collect()}
-    assert got == {1: 6, 2: 1}
+def test_stored_counts_have_one_row_per_key(spark, scratch_dir):
+    path, day = f"{scratch_dir}/counts", dt.date(2020, 1, 1)
+    upsert = stream_crashes.upsert_counts(path)
+    put = lambda rows, batch: upsert(spark.createDataFrame(rows, stream_crashes.EMPTY_COUNTS), batch)
+    read = lambda: sorted((r.zone, r.accident_count) for r in stream_crashes.stored_counts(spark, path).collect())
+    assert read() == []
+    put([(day, 1, 2), (day, 2, 1)], 0)
+    put([(day, 1, 5)], 1)
+    put([(day, 1, 6)], 1)  # a replayed batch replaces its first attempt
+    assert read() == [(1, 6), (2, 1)]
+    put([(day, 3, 1)], 2)
+    assert read() == [(1, 6), (2, 1), (3, 1)]
+    # A batch that stopped before it was noted leaves the last snapshot in force.
+    spark.createDataFrame([(day, 9, 9)], stream_crashes.EMPTY_COUNTS).write.mode("overwrite").parquet(f"{path}/1")
+    assert read() == [(1, 6), (2, 1), (3, 1)]
+    put([(day, 1, 7)], 3)
+    assert read() == [(1, 7), (2, 1), (3, 1)]
+
+
+def test_streams_take_in_a_second_file(spark, tiny, scratch_dir):
+    jobs = (
+        (stream_calls.stream_zone_calls, "dispatch_calls", "cad_evnt_id"),
+        (stream_calls.stream_feature_frame, "dispatch_calls", "cad_evnt_id"),
+        (stream_crashes.stream_daily_crash_counts, "crash_reports", "collision_id"),
+    )
+    for name in ("dispatch_calls", "crash_reports", "weather_daily"):
+        table = spark.read.parquet(f"{tiny}/{name}.parquet")
+        if name != "weather_daily":
+            table = table.where(f"{dict((n, k) for _, n, k in jobs)[name]} % 2 = 0")
+        table.coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+    first = [job(spark, scratch_dir, f"{scratch_dir}/out{k}").count() for k, (job, *_) in enumerate(jobs)]
+    for name, key in {(n, k) for _, n, k in jobs}:
+        late = spark.read.parquet(f"{tiny}/{name}.parquet").where(f"{key} % 2 = 1")
+        late.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+    for k, (job, *_) in enumerate(jobs):
+        streamed = job(spark, scratch_dir, f"{scratch_dir}/out{k}")
+        assert streamed.count() > first[k]
+        if job is stream_crashes.stream_daily_crash_counts:
+            columns = ["date", "zone", "accident_count"]
+            assert _multiset(streamed, columns) == _multiset(chain.crash_counts(spark, tiny), columns)
+        if job is stream_calls.stream_zone_calls:
+            assert streamed.count() == chain.zoned_calls(spark, tiny, with_event_code=False).count()
+
+
+def test_copies_of_one_call_spread_over_shards(spark):
+    shards = spark.range(4000).selectExpr("7L AS cad_evnt_id").select(calls.shard_of().alias("shard"))
+    assert all(600 < n < 1400 for n in Counter(r.shard for r in shards.collect()).values())
 
 
 def test_shards_are_complete_and_balanced(spark, small, scratch_dir):
