@@ -21,6 +21,9 @@ CALL_REASONS = ("missing", "not_positive", "outside_grid", "too_slow", "kept")
 # Labels are whole minutes strictly between 0 and this limit.
 SLOW_LIMIT_MINUTES = 10
 
+# What labelling reads of the raw export.
+RAW_LABEL_COLUMNS = ("cad_evnt_id", "incident_date", "typ_desc", "disp_ts", "arrivd_ts", "latitude", "longitude")
+
 LABELLED_COLUMNS = (
     "cad_evnt_id",
     "incident_date",
@@ -114,9 +117,11 @@ def label_calls(raw: DataFrame) -> DataFrame:
     that parses them, and Spark would then parse every field twice; here each
     field is parsed once.
     """
-    fields = with_parsed_fields(
-        raw.select("cad_evnt_id", "incident_date", "typ_desc", "disp_ts", "arrivd_ts", "latitude", "longitude")
-    )
+    return _labelled(with_parsed_fields(raw.select(*RAW_LABEL_COLUMNS)))
+
+
+def _labelled(fields: DataFrame, *more: str) -> DataFrame:
+    """The labelled rows among those with parsed fields, with ``more`` of their columns."""
     labelled = F.struct(
         F.col("cad_evnt_id").alias("cad_evnt_id"),
         F.col("_incident").alias("incident_date"),
@@ -124,12 +129,31 @@ def label_calls(raw: DataFrame) -> DataFrame:
         F.col("latitude").alias("latitude"),
         F.col("longitude").alias("longitude"),
         _minutes().try_cast("int").alias("response_time_in_minutes"),
+        *(F.col(c).alias(c) for c in more),
     )
     keep = _complete() & F.coalesce(_minutes() > 0, F.lit(False))
     # A null array (rejected row) expands to no rows.
     return fields.select(F.inline(F.when(keep, F.array(labelled))))
 
 
+def recover_calls(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Labelled calls, each once, where a missing dispatch or arrival time is the earliest among the call's unit ``runs``.
+
+    Times that are present are never replaced.  ``recovered`` tells whether one was missing and
+    found.  Runs are reduced to one row per call before the join.
+    """
+    times = runs.groupBy("cad_evnt_id").agg(
+        F.min(wall_clock_seconds("disp_ts")).alias("_first_sent"), F.min(wall_clock_seconds("arrivd_ts")).alias("_first_there")
+    )
+    calls = with_parsed_fields(raw.select(*RAW_LABEL_COLUMNS).dropDuplicates(["cad_evnt_id"]))
+    pairs = (("_dispatched", "_first_sent"), ("_arrived", "_first_there"))
+    found = [F.col(own).isNull() & F.col(other).isNotNull() for own, other in pairs]
+    filled = calls.join(times, "cad_evnt_id", "left").withColumns(
+        {"recovered": found[0] | found[1]} | {own: F.coalesce(own, other) for own, other in pairs}
+    )
+    return _labelled(filled, "recovered")
+
+
 def reason_counts(with_reason: DataFrame, reasons: tuple[str, ...], column: str = "reason") -> DataFrame:
     """Rows per reason, every listed reason present (0 when it never occurs).
 

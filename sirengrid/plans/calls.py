@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirengrid.functions.grid import DEFAULT_GRID
-from sirengrid.operators.calls import CALL_REASONS, reason_counts, with_reason
+from sirengrid.operators.calls import CALL_REASONS, reason_counts, recover_calls, with_reason
 from sirengrid.operators.joins import freeze
 from sirengrid.operators.zoning import description_vocabulary, zone_labelled_calls
 from sirengrid.plans import chain
 from sirengrid.sources.sinks import write_partitioned, write_table
-from sirengrid.sources.tables import read_dispatch_calls
+from sirengrid.sources.tables import read_dispatch_calls, read_unit_dispatches
 from sirengrid.workspace import table_path
 
 SHARDS = 4
@@ -29,6 +29,11 @@ def prepare_calls(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_table(labelled, table_path(spark, data_dir, "prepare_calls", output_dir))
 
 
+def recover_call_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled calls, with those regained whose missing times stand in the records of the units sent."""
+    return recover_calls(read_dispatch_calls(spark, data_dir), read_unit_dispatches(spark, data_dir))
+
+
 def calls_with_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw call with the first rule it fails (``kept`` when none)."""
     return with_reason(read_dispatch_calls(spark, data_dir), DEFAULT_GRID)
@@ -177,3 +182,20 @@ FROM outcomes WHERE reason <> 'kept'"""
 )
 EVENT_TYPE_VOCABULARY_SQL = chain.with_chain("SELECT typ_desc, event_code, calls FROM vocabulary")
 ZONE_CALLS_SQL = chain.with_chain("SELECT * FROM zone_calls")
+RECOVER_CALL_TIMES_SQL = chain.with_chain(
+    """
+, runs AS (
+  SELECT cad_evnt_id,
+         min(CASE WHEN regexp_full_match(disp_ts, '.{10} .{8} [AP]M') THEN epoch(try_strptime(disp_ts, '%m/%d/%Y %I:%M:%S %p')) END) AS sent,
+         min(CASE WHEN regexp_full_match(arrivd_ts, '.{10} .{8} [AP]M') THEN epoch(try_strptime(arrivd_ts, '%m/%d/%Y %I:%M:%S %p')) END) AS there
+  FROM unit_dispatches GROUP BY cad_evnt_id),
+filled AS (
+  SELECT c.*, trunc((coalesce(_arr, there) - coalesce(_disp, sent)) / 60) AS minutes,
+         (_disp IS NULL AND sent IS NOT NULL) OR (_arr IS NULL AND there IS NOT NULL) AS recovered
+  FROM (SELECT DISTINCT ON (cad_evnt_id) * FROM parsed_calls) c LEFT JOIN runs r ON r.cad_evnt_id = c.cad_evnt_id)
+SELECT cad_evnt_id, _date AS incident_date, typ_desc, latitude, longitude,
+       CAST(minutes AS INTEGER) AS response_time_in_minutes, recovered
+FROM filled
+WHERE _date IS NOT NULL AND typ_desc IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+  AND NOT isnan(latitude) AND NOT isnan(longitude) AND minutes > 0"""
+)

@@ -13,6 +13,7 @@ from sirengrid.testing import compare
 
 CASES = [
     ("prepare_calls", calls.prepare_calls, calls.PREPARED_CALLS_SQL),
+    ("recover_call_times", calls.recover_call_times, calls.RECOVER_CALL_TIMES_SQL),
     ("call_drop_counts", calls.call_drop_counts, calls.CALL_DROP_COUNTS_SQL),
     ("invalid_call_rows", calls.invalid_call_rows, calls.INVALID_CALL_ROWS_SQL),
     ("event_type_vocabulary", calls.event_type_vocabulary, calls.EVENT_TYPE_VOCABULARY_SQL),
@@ -78,6 +79,14 @@ def test_drop_counts_account_for_every_row(spark, odd):
     assert crash_counts["kept"] == kept
 
 
+def test_recovered_times_only_add_calls(spark, odd):
+    found = calls.recover_call_times(spark, odd)
+    known = calls.prepare_calls(spark, odd).distinct()
+    assert found.where("recovered").count() > 0
+    plain = found.where("not recovered").drop("recovered")
+    assert plain.exceptAll(known).count() == 0 and known.join(plain, "cad_evnt_id", "left_anti").count() == 0
+
+
 def test_enrichment_keeps_row_count(spark, odd):
     assert weather.enrich_weather(spark, odd).count() == calls.zone_calls(spark, odd).count()
 
