@@ -36,6 +36,8 @@ PHRASES_PER_LANG = 2000
 # the second number gives up half of them.
 BURST_SIZE = 20_000
 TRIE_SIZE = 800_000
+# A word gets a container of its own once it comes up so often in one batch.
+OWN_CONTAINER = 6
 
 # Bits for each frequent pair of words, and in all.
 BITS_PER_PAIR = 32
@@ -57,11 +59,13 @@ class PhraseTrie:
     """Counts runs of word numbers: hash containers under a shallow trie.
 
     The first word leads to a container that counts what follows it.  Where too much
-    follows one word, its container bursts into one for each next word.
+    follows one word, its container bursts into one for each next word.  Words that
+    come up only now and then share a container, which counts their whole runs.
     """
 
     def __init__(self, burst_size: int = BURST_SIZE):
         self.root: dict[int, dict] = {}
+        self.shared: Counter = Counter()
         self.burst_size = burst_size
         self.size = 0
 
@@ -72,8 +76,14 @@ class PhraseTrie:
         runs = runs[np.argsort(runs[:, 0].astype(np.int64) << 32 | runs[:, 1], kind="stable")]
         rests = np.ascontiguousarray(runs[:, 1:]).view(f"V{4 * (runs.shape[1] - 1)}").ravel().tolist()
         starts = np.flatnonzero(np.diff(runs[:, 0], prepend=-1))
-        for word, a, b in zip(runs[starts, 0].tolist(), starts.tolist(), [*starts[1:].tolist(), len(runs)]):
-            self.root[word] = self._count(self.root.get(word), rests[a:b])
+        sizes, firsts = np.diff(starts, append=len(runs)), runs[starts, 0]
+        own = (sizes >= OWN_CONTAINER) | np.fromiter(map(self.root.__contains__, firsts.tolist()), bool, len(firsts))
+        for word, a, size in zip(firsts[own].tolist(), starts[own].tolist(), sizes[own].tolist()):
+            self.root[word] = self._count(self.root.get(word), rests[a : a + size])
+        others = np.ascontiguousarray(runs[np.repeat(~own, sizes)]).view(f"V{4 * runs.shape[1]}").ravel()
+        before = len(self.shared)
+        self.shared.update(others.tolist())
+        self.size += len(self.shared) - before
 
     def _count(self, node: dict | None, rests: list[bytes]) -> dict:
         if node is None:
@@ -106,7 +116,12 @@ class PhraseTrie:
         return len(node) if isinstance(node, Counter) else sum(map(self._size_of, node.values()))
 
     def spill(self, left: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Take out whole subtrees, the largest first, until ``left`` runs remain; return their runs and counts."""
+        """Take out whole subtrees, the largest first, until ``left`` runs remain; return their runs and counts.
+
+        The shared container goes first.  A run may come up twice, from there and from a word's own container.
+        """
+        shared, self.shared = self.shared, Counter()
+        self.size -= len(shared)
         sizes = [(self._size_of(node), word) for word, node in self.root.items()]
         if left:
             sizes.sort(reverse=True)
@@ -124,11 +139,14 @@ class PhraseTrie:
                     counts.append(n)
             words.append((word, size))
             self.size -= size
-        if not words:
-            return np.empty((0, 2), np.int32), np.empty(0, np.int64)
-        first = np.repeat(*np.array(words, dtype=np.int64).T).astype(np.int32)
-        rest = np.frombuffer(b"".join(rests), dtype=np.int32).reshape(len(rests), -1)
-        return np.column_stack([first, rest]), np.array(counts, dtype=np.int64)
+        parts = []
+        if shared:
+            parts.append(np.frombuffer(b"".join(shared), dtype=np.int32).reshape(len(shared), -1))
+        if words:
+            first = np.repeat(*np.array(words, dtype=np.int64).T).astype(np.int32)
+            parts.append(np.column_stack([first, np.frombuffer(b"".join(rests), dtype=np.int32).reshape(len(rests), -1)]))
+        runs = np.concatenate(parts) if parts else np.empty((0, 2), np.int32)
+        return runs, np.array([*shared.values(), *counts], dtype=np.int64)
 
 
 def word_runs(text: bytes, words: _Words, longest: int) -> np.ndarray:

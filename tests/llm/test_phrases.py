@@ -70,5 +70,6 @@ def test_small_tries_spill_and_burst_without_loss(spark):
     taken = [trie.spill(trie.size // 2), trie.spill()]
     found = Counter()
     for own, counts in taken:
-        found.update({tuple(run): n for run, n in zip(own.tolist(), counts.tolist())})
+        for run, n in zip(own.tolist(), counts.tolist()):
+            found[tuple(run)] += n
     assert found == Counter(map(tuple, runs.tolist())) and trie.size == 0
