@@ -51,8 +51,8 @@ def store_delivery(table: str, delivery: str, calls: DataFrame, crashes: DataFra
 
 def apply_delivery(
     spark: SparkSession, table: str, delivery: str, calls: DataFrame, crashes: DataFrame, weather: DataFrame
-) -> DataFrame:
-    """Add a delivery of raw rows to the training table in the folder ``table``, and return the table.
+) -> None:
+    """Add a delivery of raw rows to the training table in the folder ``table``; ``current_frame`` reads it.
 
     The driver gets the list of touched months, so that no other month's calls are read.
     """
@@ -85,4 +85,3 @@ def apply_delivery(
     spread = join_dimension(built, sizes, ["date"]).repartition(tasks, "date", part).drop("files")
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("date").parquet(f"{table}/frame")
-    return current_frame(spark, table)

@@ -13,6 +13,11 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
+def delivered(spark, table, *delivery):
+    refresh.apply_delivery(spark, table, *delivery)
+    return refresh.current_frame(spark, table)
+
+
 def test_each_delivery_gives_the_whole_table(spark, odd, scratch_dir, monkeypatch):
     tables = [read(spark, odd) for read in (read_dispatch_calls, read_crash_reports, read_weather_daily)]
     # One month is enough, and keeps the number of folders small.
@@ -25,7 +30,7 @@ def test_each_delivery_gives_the_whole_table(spark, odd, scratch_dir, monkeypatc
     def expected(*numbers):
         return rows(chain.build_frame(*part(*numbers)))
 
-    assert rows(refresh.apply_delivery(spark, scratch_dir, "a", *part(0))) == expected(0)
+    assert rows(delivered(spark, scratch_dir, "a", *part(0))) == expected(0)
 
     with monkeypatch.context() as stopped:  # a stop after the rows are stored, before the table is built
         def stop(*_):
@@ -39,7 +44,7 @@ def test_each_delivery_gives_the_whole_table(spark, odd, scratch_dir, monkeypatc
     whole = expected(0, 1)
     assert len(whole) > 5
     # Going on means the same delivery once more.
-    assert rows(refresh.apply_delivery(spark, scratch_dir, "b", *part(1))) == whole
+    assert rows(delivered(spark, scratch_dir, "b", *part(1))) == whole
 
 
 def test_untouched_dates_keep_their_files(spark, scratch_dir):
@@ -54,7 +59,7 @@ def test_untouched_dates_keep_their_files(spark, scratch_dir):
     refresh.apply_delivery(spark, scratch_dir, "a", calls("01", "02"), crashes, weather)
     before = {r.date.day: r.file for r in refresh.current_frame(spark, scratch_dir).select("date", F.input_file_name().alias("file")).collect()}
     sky = spark.createDataFrame([("S", "S", "2020-05-02", None, 0.5, None, None, 70.0, 50.0)], refresh.WEATHER_DAILY_SCHEMA)
-    current = refresh.apply_delivery(spark, scratch_dir, "b", calls(), crashes, sky)
+    current = delivered(spark, scratch_dir, "b", calls(), crashes, sky)
     after = {r.date.day: (r.file, r.prcp) for r in current.select("date", "prcp", F.input_file_name().alias("file")).collect()}
     assert after[1] == (before[1], None)
     assert after[2][0] != before[2] and after[2][1] == 0.5
