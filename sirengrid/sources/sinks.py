@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 
 from sirengrid.sources.tables import CSV_OPTIONS, read_csv
 
+# A CSV file with line breaks inside fields can't be split, so one task reads all of it.
+# This many rows of the widest export take some tens of megabytes.
+CSV_ROWS_PER_FILE = 100_000
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write ``df`` to ``path`` (replacing it) and return the stored table."""
     spark = df.sparkSession
     if fmt == "csv":
-        df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        df.write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(path)
         return read_csv(spark, path, df.schema)
     df.write.mode("overwrite").format(fmt).save(path)
     return spark.read.format(fmt).load(path)

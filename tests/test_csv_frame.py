@@ -24,6 +24,14 @@ def test_frame_from_csv_exports(spark, odd, scratch_dir):
     assert rows(built) == rows(exact) and exact.where("typ_desc LIKE '%\\r%'").count() > 0
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch_dir):
+    rows = spark.range(0, 250_000, 1, 1)
+    stored = write_table(rows, f"{scratch_dir}/rows.csv", fmt="csv")
+    files = stored.groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in files) == [50_000, 100_000, 100_000]
+    assert stored.agg(F.count_distinct("id")).first()[0] == 250_000
+
+
 def _without_empty_text(spark, folder: str, calls) -> str:
     whole = f"{folder}/tables"
     write_table(calls.replace("", None), f"{whole}/dispatch_calls.parquet")
