@@ -85,3 +85,18 @@ def test_later_years_never_change_a_backtest(spark, tiny, scratch_dir, monkeypat
     for year, row in earlier.items():
         assert row.train_rows == whole[year].train_rows == frame.where(F.year("date") < year).count()
         assert tuple(row) == pytest.approx(tuple(whole[year]))
+
+
+def test_backtest_models_have_a_setting_of_the_grid(spark, tiny, scratch_dir, monkeypatch):
+    fitted = []
+
+    def recorded(**setting):
+        gbt = M.boosted_trees(**setting)
+        fitted.append({name: gbt.getOrDefault(name) for name in M.TUNING_GRID})
+        return gbt
+
+    monkeypatch.setattr(modeling, "boosted_trees", recorded)
+    assert len(modeling.yearly_backtest(spark, tiny, scratch_dir).collect()) == len(fitted) > 0
+    for setting in fitted:
+        assert setting["maxDepth"] == 5
+        assert all(value in M.TUNING_GRID[name] for name, value in setting.items())
