@@ -100,3 +100,18 @@ def test_backtest_models_have_a_setting_of_the_grid(spark, tiny, scratch_dir, mo
     for setting in fitted:
         assert setting["maxDepth"] == 5
         assert all(value in M.TUNING_GRID[name] for name, value in setting.items())
+
+
+def test_finished_fits_are_stored_together(spark, tiny, scratch_dir, monkeypatch):
+    """Results that come in while others are being written share the next write."""
+    def errors(train, gbt, maps, finished, **options):
+        for fold in range(7):
+            for setting in range(len(maps)):
+                finished(fold, setting, 1.0 + fold + setting / 10)
+
+    monkeypatch.setattr(modeling, "fold_errors", errors)
+    scores = modeling.tuning_fold_scores(spark, tiny, scratch_dir)
+    assert {(r.fold, r.max_bins): r.rmse for r in scores.collect()} == {
+        (fold, bins): 1.0 + fold + setting / 10 for fold in range(7) for setting, bins in enumerate((20, 40))
+    }
+    assert len({file.rsplit("/", 2)[1] for file in scores.inputFiles()}) < 7
