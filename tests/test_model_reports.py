@@ -115,3 +115,15 @@ def test_finished_fits_are_stored_together(spark, tiny, scratch_dir, monkeypatch
         (fold, bins): 1.0 + fold + setting / 10 for fold in range(7) for setting, bins in enumerate((20, 40))
     }
     assert len({file.rsplit("/", 2)[1] for file in scores.inputFiles()}) < 7
+
+
+def test_training_clusters_once(spark, tiny, scratch_dir, monkeypatch):
+    """Tuning and the model that is kept share one clustering, and the report reuses the training's results."""
+    fitted, read = [], []
+    monkeypatch.setattr(modeling, "clustering_pipeline", lambda: fitted.append(1) or M.clustering_pipeline())
+    rows = modeling.training_rows
+    monkeypatch.setattr(modeling, "training_rows", lambda *a: read.append(1) or rows(*a))
+    report = {r.predictor: r for r in modeling.model_accuracy_report(spark, tiny, scratch_dir).collect()}
+    assert len(fitted) == len(read) == 1
+    best = modeling.tune_response_model(spark, tiny, scratch_dir).where("is_best").first()
+    assert report["model"].cv_rmse == best.avg_rmse
